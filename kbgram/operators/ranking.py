@@ -8,7 +8,8 @@ single task.  :func:`rank_within_groups` avoids that:
    within the group).  The range partitioner samples the whole key, so a
    large group is split over many partitions.  The result is in global order.
 2. Number the rows of each partition, restarting at every group change
-   (a vectorised pass over Arrow batches, one partition at a time).
+   (a vectorised pass over Arrow record batches, one partition at a time;
+   values pass through untouched, NaN and 64-bit integers included).
 3. A group can continue from one partition into the next only at the
    partition edges.  The first and last group of every partition (two rows
    per partition, so bounded by the partition count) give, by a running sum,
@@ -25,7 +26,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,21 +37,19 @@ _IDX = "_rk_idx"
 _LOCAL = "_rk_local"
 
 
-def _same_key(a: tuple, b: tuple) -> bool:
-    return all((x is None and y is None) or (x is not None and y is not None and x == y)
-               or (isinstance(x, float) and isinstance(y, float) and np.isnan(x) and np.isnan(y))
-               for x, y in zip(a, b))
-
-
-def _key_changes(keys: pd.DataFrame) -> np.ndarray:
-    """change[i] is True when row i's key differs from row i-1's."""
-    n = len(keys)
+def _key_changes(batch, group_cols: Sequence[str]) -> np.ndarray:
+    """change[i] is True when row i's group key differs from row i-1's
+    (row 0 is left False); two nulls count as equal."""
+    n = batch.num_rows
     change = np.zeros(n, dtype=bool)
-    for c in keys.columns:
-        col = keys[c]
-        prev = col.shift(1)
-        both_missing = col.isna() & prev.isna()
-        change |= ~(((col == prev).fillna(False)) | both_missing).to_numpy()
+    if n < 2:
+        return change
+    for c in group_cols:
+        col = batch.column(c)
+        a, b = col.slice(1), col.slice(0, n - 1)
+        same = pc.or_(pc.fill_null(pc.equal(a, b), False),
+                      pc.and_(pc.is_null(a), pc.is_null(b)))
+        change[1:] |= ~same.to_numpy(zero_copy_only=False)
     return change
 
 
@@ -62,14 +62,13 @@ def _numbering(group_cols: Sequence[str]):
         prev_key = None
         prev_len = 0
         offset = 0
-        for pdf in batches:
-            n = len(pdf)
+        for batch in batches:
+            n = batch.num_rows
             if n == 0:
                 continue
-            keys = pdf[group_cols]
-            change = _key_changes(keys)
-            first_key = tuple(None if pd.isna(v) else v for v in keys.iloc[0])
-            continues = prev_key is not None and _same_key(first_key, prev_key)
+            change = _key_changes(batch, group_cols)
+            first_key = tuple(batch.column(c)[0].as_py() for c in group_cols)
+            continues = prev_key is not None and first_key == prev_key
             change[0] = not continues
             starts = np.flatnonzero(change)
             if continues:
@@ -79,13 +78,14 @@ def _numbering(group_cols: Sequence[str]):
             local = pos - starts[run_id] + 1
             if continues:
                 local[run_id == 0] += prev_len
-            prev_key = tuple(None if pd.isna(v) else v for v in keys.iloc[-1])
+            prev_key = tuple(batch.column(c)[n - 1].as_py() for c in group_cols)
             prev_len = int(local[-1])
-            pdf[_PART] = np.int32(part)
-            pdf[_IDX] = (offset + pos).astype(np.int64)
-            pdf[_LOCAL] = local.astype(np.int64)
+            extra = [pa.array(np.full(n, part, dtype=np.int32)),
+                     pa.array((offset + pos).astype(np.int64)),
+                     pa.array(local.astype(np.int64))]
             offset += n
-            yield pdf
+            yield pa.RecordBatch.from_arrays(batch.columns + extra,
+                                             names=batch.schema.names + [_PART, _IDX, _LOCAL])
 
     return run
 
@@ -123,7 +123,7 @@ def rank_within_groups(df: DataFrame, group_cols: Sequence[str], order: Sequence
         T.StructField(_IDX, T.LongType(), False),
         T.StructField(_LOCAL, T.LongType(), False),
     ])
-    numbered = ordered.mapInPandas(_numbering(group_cols), out_schema)
+    numbered = ordered.mapInArrow(_numbering(group_cols), out_schema)
 
     # First and last group of each partition: one row per partition.
     key = F.struct(*[F.col(c) for c in group_cols])
