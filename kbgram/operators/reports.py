@@ -164,3 +164,12 @@ def require_valid_counts(report: DataFrame) -> DataFrame:
     if bad:
         raise ValueError(f"count laws violated: {bad}")
     return report
+
+
+def rank_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Trigrams whose rank differs between two knowledge bases, or present in
+    one only: ``w1, w2, w3, old_rank, new_rank``."""
+    o = old.select("w1", "w2", "w3", F.col("rank").alias("old_rank"))
+    n = new.select("w1", "w2", "w3", F.col("rank").alias("new_rank"))
+    return (o.join(n, on=["w1", "w2", "w3"], how="full")
+            .where(~F.col("old_rank").eqNullSafe(F.col("new_rank"))))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kbgram.functions.text import valid_year
-from kbgram.operators import counts, reports
+from kbgram.operators import counts, reports, sketches, spelling
 from kbgram.operators.knowledge_base import (CountTables, knowledge_base, scored_trigrams,
                                              surviving_records)
 from kbgram.operators.parse import accepted_records, rejected_lines
@@ -180,3 +180,52 @@ def validate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_words_by_landing_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words seen for the first time on each landing day, and the running total."""
     return reports.new_words_by_day(_surviving(spark, data_dir, ("landed_at",)))
+
+
+# Landing time that splits the corpus into an older and a newer part
+# (2026-03-08 00:00 UTC, in microseconds since the epoch).
+CUTOFF_MICROS = 1_772_928_000_000_000
+SAMPLE_FRACTION = 0.1
+SAMPLE_SEED = 20090715
+
+
+def landed_before(cutoff_micros: int = CUTOFF_MICROS):
+    return F.col("landed_at") < F.timestamp_micros(F.lit(cutoff_micros))
+
+
+def kb_rank_changes(spark: SparkSession, data_dir: str,
+                    cutoff_micros: int = CUTOFF_MICROS) -> DataFrame:
+    """Trigrams whose rank differs between the knowledge base of lines landed
+    before the cut-off and that of all lines, or that exist in only one."""
+    lines, stops = _lines(spark, data_dir), _stops(spark, data_dir)
+    old = knowledge_base(surviving_records(lines.where(landed_before(cutoff_micros)), stops, ()))
+    new = knowledge_base(surviving_records(lines, stops, ()))
+    return reports.rank_changes(old, new)
+
+
+def pointed_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that differ only in Hebrew points or direction marks, grouped by base."""
+    return spelling.pointed_variants(_tables(spark, data_dir).unigrams)
+
+
+def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of distinct surviving words (HyperLogLog++)."""
+    return sketches.approx_distinct_words(_surviving(spark, data_dir, ()))
+
+
+def approx_heavy_contexts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contexts holding at least 0.1% of all surviving matches (Misra-Gries)."""
+    return sketches.heavy_contexts(_surviving(spark, data_dir, ()))
+
+
+def approx_count_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate p50, p90, p99 and p99.9 of trigram frequency."""
+    return sketches.approx_percentiles(_tables(spark, data_dir).trigrams)
+
+
+def sampled_knowledge_base(spark: SparkSession, data_dir: str,
+                           fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED) -> DataFrame:
+    """A preview knowledge base from a Bernoulli sample of corpus lines
+    (sampling is the point of this job; the full build uses every line)."""
+    lines = _lines(spark, data_dir).sample(withReplacement=False, fraction=fraction, seed=seed)
+    return knowledge_base(surviving_records(lines, _stops(spark, data_dir), ()))

@@ -178,3 +178,28 @@ firsts AS (
 SELECT d AS landing_day, count(*) AS new_words,
        CAST(sum(count(*)) OVER (ORDER BY d) AS BIGINT) AS cumulative_words
 FROM firsts GROUP BY d"""
+
+POINTED_SPELLING_VARIANTS_SQL = "WITH " + COUNTS_CTE + r"""
+SELECT base, count(*) AS variants, CAST(sum(n) AS BIGINT) AS total,
+       CAST(coalesce(sum(n) FILTER (WHERE w = base), 0) AS BIGINT) AS plain_n
+FROM (SELECT w, n, regexp_replace(w,
+        '[\x{0591}-\x{05BD}\x{05BF}\x{05C1}\x{05C2}\x{05C4}\x{05C5}\x{05C7}\x{200E}\x{200F}]', '', 'g') AS base
+      FROM uni)
+GROUP BY base HAVING count(*) >= 2"""
+
+YEAR_RANGE_KNOWLEDGE_BASE_SQL = (
+    "WITH " + COUNTS_CTE.replace(
+        "  WHERE a.w1 NOT IN (SELECT word FROM stops)",
+        "  WHERE regexp_full_match(a.year, '[0-9]{1,4}') AND CAST(a.year AS INTEGER) BETWEEN 1950 AND 2008\n"
+        "    AND a.w1 NOT IN (SELECT word FROM stops)")
+    + "\nSELECT w1, w2, w3, prob, rank FROM kb")
+
+_OLD_COUNTS_CTE = COUNTS_CTE.replace(
+    "FROM classified WHERE reason IS NULL",
+    "FROM classified WHERE reason IS NULL AND landed_at < TIMESTAMPTZ '2026-03-08 00:00:00+00'")
+
+KB_RANK_CHANGES_SQL = ("WITH new_kb AS (WITH " + COUNTS_CTE + " SELECT * FROM kb), old_kb AS (WITH "
+                       + _OLD_COUNTS_CTE + """ SELECT * FROM kb)
+SELECT w1, w2, w3, o.rank AS old_rank, n.rank AS new_rank
+FROM old_kb o FULL JOIN new_kb n USING (w1, w2, w3)
+WHERE o.rank IS DISTINCT FROM n.rank""")

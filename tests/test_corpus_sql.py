@@ -30,6 +30,9 @@ CASES = [
     (corpus.yearly_match_totals, sql.YEARLY_MATCH_TOTALS_SQL),
     (corpus.word_year_span, sql.WORD_YEAR_SPAN_SQL),
     (corpus.new_words_by_landing_day, sql.NEW_WORDS_BY_LANDING_DAY_SQL),
+    (corpus.pointed_spelling_variants, sql.POINTED_SPELLING_VARIANTS_SQL),
+    (corpus.year_range_knowledge_base, sql.YEAR_RANGE_KNOWLEDGE_BASE_SQL),
+    (corpus.kb_rank_changes, sql.KB_RANK_CHANGES_SQL),
 ]
 
 
