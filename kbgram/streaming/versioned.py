@@ -1,0 +1,65 @@
+"""Tables updated by micro-batches with exactly-once effect.
+
+Each update writes a new folder and then a small commit marker naming it,
+tagged with what was applied (a micro-batch id, a landing batch key).  An
+update whose tag is already committed is skipped, so a retried batch changes
+nothing; a folder written by a crashed attempt has no marker and is never
+read.  Nothing is deleted: superseded versions can be removed by a separate
+retention job.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from kbgram.session import list_files, read_marker, write_marker
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _markers(self) -> list[str]:
+        return list_files(self.spark, f"{self.root}/_versions")
+
+    def _entries(self) -> list[tuple[int, str, str]]:
+        out = []
+        for name in self._markers():
+            if not name.isdigit():
+                continue
+            text = read_marker(self.spark, f"{self.root}/_versions/{name}") or ""
+            folder, _, tag = text.partition("\t")
+            out.append((int(name), folder, tag))
+        return sorted(out)
+
+    def tags(self) -> set[str]:
+        return {tag for _, _, tag in self._entries()}
+
+    def is_applied(self, tag: str) -> bool:
+        return tag in self.tags()
+
+    def latest_path(self) -> str | None:
+        entries = self._entries()
+        return f"{self.root}/data/{entries[-1][1]}" if entries else None
+
+    def read_latest(self) -> DataFrame | None:
+        path = self.latest_path()
+        return self.spark.read.parquet(path) if path else None
+
+    def committed_paths(self) -> list[str]:
+        return [f"{self.root}/data/{folder}" for _, folder, _ in self._entries()]
+
+    def commit(self, tag: str, df: DataFrame) -> bool:
+        """Writes ``df`` as the next version tagged ``tag``; False when the
+        tag was already committed (nothing written)."""
+        entries = self._entries()
+        if any(t == tag for _, _, t in entries):
+            return False
+        seq = entries[-1][0] + 1 if entries else 0
+        folder = f"v{seq:08d}-{uuid.uuid4().hex[:12]}"
+        df.write.parquet(f"{self.root}/data/{folder}")
+        write_marker(self.spark, f"{self.root}/_versions/{seq:08d}", f"{folder}\t{tag}")
+        return True
