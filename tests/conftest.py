@@ -36,6 +36,23 @@ def duck_for(folder: str):
     return con
 
 
+def data_dir(name: str) -> str:
+    """``sf0.01``-style names under the test data folder, or ``odd``."""
+    return os.path.join(data_root(), name)
+
+
+_DUCKS: dict = {}
+
+
+def duck_at(name: str):
+    if name not in _DUCKS:
+        _DUCKS[name] = duck_for(data_dir(name))
+    return _DUCKS[name]
+
+
 @pytest.fixture(scope="session")
 def duck():
-    return duck_for(sf_dir("0.01"))
+    return duck_at("sf0.01")
+
+
+DATASETS = ("sf0.01", "odd")

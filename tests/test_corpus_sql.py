@@ -5,7 +5,7 @@ import pytest
 from kbgram.plans import corpus
 from kbgram.plans import reference_sql as sql
 from tests.compare import assert_same_rows
-from tests.conftest import sf_dir
+from tests.conftest import DATASETS, data_dir, duck_at
 
 CASES = [
     (corpus.ingest_gram_lines, sql.INGEST_GRAM_LINES_SQL),
@@ -36,9 +36,11 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("dataset", DATASETS)
 @pytest.mark.parametrize("job,query", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, duck, job, query):
-    df = job(spark, sf_dir("0.01"))
+def test_matches_reference_sql(spark, dataset, job, query):
+    duck = duck_at(dataset)
+    df = job(spark, data_dir(dataset))
     expected = duck.execute(query).fetchall()
     cols = [d[0] for d in duck.description]
     assert df.columns == cols
