@@ -10,11 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kbgram.session import bounded_broadcast
-
-# A stop list is a small lookup; above this many entries it is joined
-# without a broadcast hint.
-STOP_LIST_BROADCAST_LIMIT = 100_000
 
 
 def stop_set(stop_words: DataFrame) -> DataFrame:
@@ -24,9 +19,15 @@ def stop_set(stop_words: DataFrame) -> DataFrame:
 
 def drop_stop_words(records: DataFrame, stop_words: DataFrame,
                     word_cols: tuple[str, ...] = ("w1", "w2", "w3")) -> DataFrame:
-    """Records none of whose ``word_cols`` is a stop word (three anti joins
-    against the broadcast stop set, all in one pipelined stage)."""
-    stops = bounded_broadcast(stop_set(stop_words), STOP_LIST_BROADCAST_LIMIT)
+    """Records none of whose ``word_cols`` is a stop word.
+
+    Three anti joins against the distinct stop set.  No broadcast hint is
+    given: the planner broadcasts the stop set when its size estimate is
+    under ``spark.sql.autoBroadcastJoinThreshold`` (a list of a few hundred
+    words always is), so all three joins run in the scan's stage without a
+    shuffle of the corpus; a list beyond the threshold falls back to a
+    shuffle join."""
+    stops = stop_set(stop_words)
     out = records
     for c in word_cols:
         out = out.join(stops.withColumnRenamed("word", c), on=c, how="left_anti")
