@@ -117,3 +117,21 @@ def phrase_completions(contexts: DataFrame, scored: DataFrame, k: int = PHRASES)
     top = top_k_per_group(pairs, ["w1", "w2"],
                           [F.col("score").desc(), F.col("x").asc(), F.col("y").asc()], k)
     return top.select("w1", "w2", "rank", "x", "y", "score")
+
+
+def backoff_suggestions(contexts: DataFrame, scored: DataFrame, bigrams: DataFrame,
+                        k: int = SUGGESTIONS) -> DataFrame:
+    """Up to ``k`` next words per typed context: the knowledge base's best
+    when it knows the context (``source = 'trigram'``), otherwise the most
+    frequent followers of the context's last word (``source = 'bigram'``).
+    Columns: ``w1, w2, rank, word, source``."""
+    asked = contexts.where(F.col("w1").isNotNull()).select("w1", "w2").distinct()
+    best = top_k_per_group(scored, ["w1", "w2"], kb_order(), k)
+    known = (asked.join(best, on=["w1", "w2"], how="inner")
+             .select("w1", "w2", "rank", F.col("w3").alias("word"), F.lit("trigram").alias("source")))
+    followers = top_k_per_group(bigrams.where(F.col("n") > 0), ["a"],
+                                [F.col("n").desc(), F.col("b").asc()], k)
+    unknown = asked.join(scored.select("w1", "w2").distinct(), on=["w1", "w2"], how="left_anti")
+    fallback = (unknown.join(followers, unknown["w2"] == followers["a"], "inner")
+                .select("w1", "w2", "rank", F.col("b").alias("word"), F.lit("bigram").alias("source")))
+    return known.unionByName(fallback)

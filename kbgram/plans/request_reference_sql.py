@@ -98,3 +98,14 @@ gen(passage_id, step, a, b) AS (
   WHERE g.step < 10
 )
 SELECT passage_id, CAST(step AS INTEGER) AS step, b AS word FROM gen WHERE step >= 1"""
+
+CONTEXT_BACKOFF_SUGGESTIONS_SQL = "WITH " + COUNTS_CTE + "," + REQUEST_CONTEXTS_CTE + """,
+asked AS (SELECT DISTINCT w1, w2 FROM ctxs WHERE w1 IS NOT NULL),
+fol AS (SELECT a, b, CAST(row_number() OVER (PARTITION BY a ORDER BY n DESC, b) AS INTEGER) AS rank
+        FROM bi WHERE n > 0)
+SELECT q.w1, q.w2, k.rank, k.w3 AS word, 'trigram' AS source
+FROM asked q JOIN kb k ON k.w1 = q.w1 AND k.w2 = q.w2 WHERE k.rank <= 3
+UNION ALL
+SELECT q.w1, q.w2, f.rank, f.b AS word, 'bigram' AS source
+FROM asked q JOIN fol f ON f.a = q.w2
+WHERE f.rank <= 3 AND NOT EXISTS (SELECT 1 FROM kb k WHERE k.w1 = q.w1 AND k.w2 = q.w2)"""

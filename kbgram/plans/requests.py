@@ -41,3 +41,13 @@ def phrase_completions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three best two-word continuations of every typed context."""
     contexts = req.request_contexts(_requests(spark, data_dir))
     return req.phrase_completions(contexts, corpus_scores(spark, data_dir))
+
+
+def context_backoff_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-word suggestions for every typed context, backing off to the
+    last word's most frequent followers when the context is unknown."""
+    from kbgram.operators.counts import bigram_counts, trigram_counts
+    recs = surviving_records(read_table(spark, data_dir, "gram_lines"),
+                             read_table(spark, data_dir, "stop_words"), ())
+    contexts = req.request_contexts(_requests(spark, data_dir))
+    return req.backoff_suggestions(contexts, scored_trigrams(recs), bigram_counts(trigram_counts(recs)))
