@@ -54,7 +54,9 @@ def prefix_suggestions(scored: DataFrame, wanted: DataFrame, k: int = SUGGESTION
     to at most ``k`` rows on an exact key, never to a whole context.
     """
     longest = wanted.agg(F.coalesce(F.max(F.length("partial")), F.lit(0)).alias("_maxlen"))
-    prefixes = (scored.crossJoin(F.broadcast(longest))
+    asked_contexts = wanted.select("w1", "w2").distinct()
+    candidates = scored.join(asked_contexts, on=["w1", "w2"], how="left_semi")
+    prefixes = (candidates.crossJoin(F.broadcast(longest))
                 .select("w1", "w2", "w3", "prob",
                         F.explode(F.transform(
                             F.sequence(F.lit(0), F.least(F.length("w3"), F.col("_maxlen"))),
