@@ -52,25 +52,34 @@ def attach_corpus_total(df: DataFrame, total: DataFrame) -> DataFrame:
     return df.crossJoin(F.broadcast(total.select("c0")))
 
 
-def _lookup_unigram(df: DataFrame, unigrams: DataFrame, key: str, name: str) -> DataFrame:
-    return df.join(unigrams.select(F.col("w").alias(key), F.col("n").alias(name)), on=key, how="left")
+def pair_lookup(unigrams: DataFrame, bigrams: DataFrame) -> DataFrame:
+    """``a, b, pair_n = B(a, b), second_n = U(b)`` for every pair.
+
+    Both sides of a trigram's score need a pair count together with the
+    count of the pair's second word: ``c2 = B(w1, w2)`` with ``c1 = U(w2)``,
+    and ``n2 = B(w2, w3)`` with ``n1 = U(w3)``.  Joining the unigram count
+    onto the (smaller) pair table once lets each trigram fetch both numbers
+    of a side with a single join, so the trigram table is shuffled twice
+    instead of four times.
+    """
+    return bigrams.join(unigrams.select(F.col("w").alias("b"), F.col("n").alias("second_n")),
+                        on="b", how="inner").select("a", "b", F.col("n").alias("pair_n"), "second_n")
 
 
-def _lookup_bigram(df: DataFrame, bigrams: DataFrame, first: str, second: str,
-                   name: str) -> DataFrame:
-    return df.join(bigrams.select(F.col("a").alias(first), F.col("b").alias(second),
-                                  F.col("n").alias(name)),
+def _lookup_pair(df: DataFrame, pairs: DataFrame, first: str, second: str,
+                 pair_name: str, second_name: str) -> DataFrame:
+    return df.join(pairs.select(F.col("a").alias(first), F.col("b").alias(second),
+                                F.col("pair_n").alias(pair_name), F.col("second_n").alias(second_name)),
                    on=[first, second], how="left")
 
 
 def context_counts(trigrams: DataFrame, unigrams: DataFrame, bigrams: DataFrame) -> DataFrame:
     """Each trigram with its denominators ``c1 = U(w2)`` and ``c2 = B(w1, w2)``.
 
-    Columns: ``w1, w2, w3, c1, c2, n3``.  Equi-joins on the exact words; the
-    lookups always match because the trigram itself contributes to them.
+    Columns: ``w1, w2, w3, c1, c2, n3``.  An equi-join on the exact words; the
+    lookup always matches because the trigram itself contributes to it.
     """
-    out = _lookup_bigram(trigrams, bigrams, "w1", "w2", "c2")
-    out = _lookup_unigram(out, unigrams, "w2", "c1")
+    out = _lookup_pair(trigrams, pair_lookup(unigrams, bigrams), "w1", "w2", "c2", "c1")
     return out.select("w1", "w2", "w3", "c1", "c2", "n3")
 
 
@@ -80,8 +89,7 @@ def suffix_counts(trigrams: DataFrame, unigrams: DataFrame, bigrams: DataFrame,
 
     Columns: ``w1, w2, w3, c0, n1, n2, n3``.
     """
-    out = _lookup_bigram(trigrams, bigrams, "w2", "w3", "n2")
-    out = _lookup_unigram(out, unigrams, "w3", "n1")
+    out = _lookup_pair(trigrams, pair_lookup(unigrams, bigrams), "w2", "w3", "n2", "n1")
     out = attach_corpus_total(out, total)
     return out.select("w1", "w2", "w3", "c0", "n1", "n2", "n3")
 
@@ -92,10 +100,9 @@ def trigram_stats(trigrams: DataFrame, unigrams: DataFrame | None = None,
     unigrams = unigram_counts(trigrams) if unigrams is None else unigrams
     bigrams = bigram_counts(trigrams) if bigrams is None else bigrams
     total = corpus_total(trigrams) if total is None else total
-    out = _lookup_bigram(trigrams, bigrams, "w1", "w2", "c2")
-    out = _lookup_unigram(out, unigrams, "w2", "c1")
-    out = _lookup_bigram(out, bigrams, "w2", "w3", "n2")
-    out = _lookup_unigram(out, unigrams, "w3", "n1")
+    pairs = pair_lookup(unigrams, bigrams)
+    out = _lookup_pair(trigrams, pairs, "w1", "w2", "c2", "c1")
+    out = _lookup_pair(out, pairs, "w2", "w3", "n2", "n1")
     out = attach_corpus_total(out, total)
     return out.select("w1", "w2", "w3", "n1", "n2", "n3", "c0", "c1", "c2")
 
