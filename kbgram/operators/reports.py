@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from kbgram.functions.scoring import probability
 from kbgram.operators.parse import BAD_COUNT, NOT_THREE_WORDS, TOO_FEW_FIELDS, with_reject_reason
-from kbgram.operators.stopwords import stop_set
+from kbgram.operators.stopwords import broadcast_stop_set, stop_set
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -25,7 +25,7 @@ def utc_date(ts_col):
 def with_stop_flag(records: DataFrame, stop_words: DataFrame,
                    word_cols=("w1", "w2", "w3"), flag: str = "has_stop") -> DataFrame:
     """Adds a boolean ``flag``: whether any of ``word_cols`` is a stop word."""
-    stops = stop_set(stop_words).withColumn("_hit", F.lit(True))
+    stops = broadcast_stop_set(stop_words).withColumn("_hit", F.lit(True))
     out = records
     hits = []
     for i, c in enumerate(word_cols):
@@ -63,7 +63,7 @@ def stop_word_impact(records: DataFrame, stop_words: DataFrame) -> DataFrame:
     stops = stop_set(stop_words)
     hits = (records.select(F.explode(F.array_distinct(F.array("w1", "w2", "w3"))).alias("word"),
                            "match_count")
-            .join(stops, on="word", how="left_semi")
+            .join(broadcast_stop_set(stop_words), on="word", how="left_semi")
             .groupBy("word").agg(F.count(F.lit(1)).alias("records"),
                                  F.sum("match_count").alias("match_total")))
     return (stops.join(hits, on="word", how="left")

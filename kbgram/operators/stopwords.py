@@ -10,6 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kbgram.session import bounded_broadcast
+
+# Largest stop list that is broadcast; a list is a few hundred words.
+STOP_LIST_BROADCAST_LIMIT = 100_000
+
 
 
 def stop_set(stop_words: DataFrame) -> DataFrame:
@@ -17,17 +22,21 @@ def stop_set(stop_words: DataFrame) -> DataFrame:
     return stop_words.select("word").where(F.col("word").isNotNull()).distinct()
 
 
+def broadcast_stop_set(stop_words: DataFrame) -> DataFrame:
+    """The distinct stop set, marked for broadcast when it has at most
+    :data:`STOP_LIST_BROADCAST_LIMIT` entries."""
+    return bounded_broadcast(stop_set(stop_words), STOP_LIST_BROADCAST_LIMIT)
+
+
 def drop_stop_words(records: DataFrame, stop_words: DataFrame,
                     word_cols: tuple[str, ...] = ("w1", "w2", "w3")) -> DataFrame:
     """Records none of whose ``word_cols`` is a stop word.
 
-    Three anti joins against the distinct stop set.  No broadcast hint is
-    given: the planner broadcasts the stop set when its size estimate is
-    under ``spark.sql.autoBroadcastJoinThreshold`` (a list of a few hundred
-    words always is), so all three joins run in the scan's stage without a
-    shuffle of the corpus; a list beyond the threshold falls back to a
-    shuffle join."""
-    stops = stop_set(stop_words)
+    Three anti joins against the distinct stop set, broadcast after a row
+    count proves it small, so all three run inside the scan's stage and the
+    corpus is never shuffled for them (whatever the session's automatic
+    broadcast threshold); a list beyond the bound falls back to shuffle joins."""
+    stops = broadcast_stop_set(stop_words)
     out = records
     for c in word_cols:
         out = out.join(stops.withColumnRenamed("word", c), on=c, how="left_anti")

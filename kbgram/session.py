@@ -13,7 +13,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
@@ -106,6 +107,15 @@ def list_files(spark: SparkSession, folder: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(jpath) if st.isFile())
 
 
+def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` marked for broadcast after checking that it holds at most
+    ``max_rows`` rows (a small job that reads at most ``max_rows + 1`` rows).
+    Larger inputs are returned unmarked, so the planner falls back to a
+    shuffle join."""
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
 def local_fs_path(path: str) -> str:
     """Strip a ``file:`` scheme so a local path can be used by Python I/O."""
     if path.startswith("file:"):
