@@ -203,3 +203,22 @@ KB_RANK_CHANGES_SQL = ("WITH new_kb AS (WITH " + COUNTS_CTE + " SELECT * FROM kb
 SELECT w1, w2, w3, o.rank AS old_rank, n.rank AS new_rank
 FROM old_kb o FULL JOIN new_kb n USING (w1, w2, w3)
 WHERE o.rank IS DISTINCT FROM n.rank""")
+
+VALIDATE_COUNTS_SQL = "WITH " + COUNTS_CTE + """,
+checks AS (
+  SELECT
+    CAST(CASE WHEN (SELECT coalesce(sum(n), 0) FROM uni) <> (SELECT c0 FROM total) THEN 1 ELSE 0 END AS BIGINT) AS unigram_sum,
+    CAST(CASE WHEN 3 * (SELECT coalesce(sum(n), 0) FROM bi) <> 2 * (SELECT c0 FROM total) THEN 1 ELSE 0 END AS BIGINT) AS bigram_sum,
+    (SELECT count(*) FROM stats WHERE n3 > c2) AS n3_le_c2,
+    (SELECT count(*) FROM stats WHERE n3 > n2) AS n3_le_n2,
+    (SELECT count(*) FROM scored WHERE prob IS NOT NULL AND (prob <= 0 OR prob > 1)) AS prob_range,
+    (SELECT count(*) FROM scored WHERE prob IS NULL) AS null_prob,
+    (SELECT count(*) - count(DISTINCT (w1, w2, w3)) FROM stats) AS duplicate_trigram
+)
+SELECT 'unigram_sum' AS "check", unigram_sum AS violations FROM checks
+UNION ALL SELECT 'bigram_sum', bigram_sum FROM checks
+UNION ALL SELECT 'n3_le_c2', n3_le_c2 FROM checks
+UNION ALL SELECT 'n3_le_n2', n3_le_n2 FROM checks
+UNION ALL SELECT 'prob_range', prob_range FROM checks
+UNION ALL SELECT 'null_prob', null_prob FROM checks
+UNION ALL SELECT 'duplicate_trigram', duplicate_trigram FROM checks"""

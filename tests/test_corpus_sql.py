@@ -33,6 +33,7 @@ CASES = [
     (corpus.pointed_spelling_variants, sql.POINTED_SPELLING_VARIANTS_SQL),
     (corpus.year_range_knowledge_base, sql.YEAR_RANGE_KNOWLEDGE_BASE_SQL),
     (corpus.kb_rank_changes, sql.KB_RANK_CHANGES_SQL),
+    (corpus.validate_counts, sql.VALIDATE_COUNTS_SQL),
 ]
 
 
