@@ -4,7 +4,6 @@ tokens that sort below punctuation, 64-bit sums, zero counts and stage files."""
 from datetime import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from kbgram.operators.knowledge_base import CountTables, knowledge_base, surviving_records
 from kbgram.operators.parse import accepted_records, rejected_lines
