@@ -13,7 +13,7 @@ as well as on a stream.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,7 +24,6 @@ from kbgram.streaming.versioned import VersionedTable
 
 LATE_AFTER = "10 minutes"
 LATE_AFTER_SECONDS = 600
-BURST_GAP = "30 seconds"
 DEDUP_HORIZON = "1 hour"
 TOP_CONTEXTS = 5
 
@@ -94,17 +93,41 @@ def session_events(requests: DataFrame) -> DataFrame:
             .select("request_id", "session_id", "requested_at", "typed"))
 
 
+BURST_GAP_MICROS = 30_000_000
+
+
 def typing_bursts(events: DataFrame) -> DataFrame:
     """Per session, bursts of requests separated by at least 30 s of quiet:
-    ``session_id, burst_start, burst_end, requests, last_typed``.  Works on
-    the table written by the stream (streaming session windows only emit a
-    burst once the watermark passes it)."""
-    reqs = events.dropDuplicates(["request_id"]) if not events.isStreaming else events
-    bursts = reqs.groupBy("session_id", F.session_window("requested_at", BURST_GAP).alias("s")).agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.max_by("typed", F.struct("requested_at", "request_id")).alias("last_typed"))
-    return bursts.select("session_id", F.col("s.start").alias("burst_start"),
-                         F.col("s.end").alias("burst_end"), "requests", "last_typed")
+    ``session_id, burst_start, burst_end, requests, last_typed``.
+
+    Requests are first summed per (session, 30-second bucket of client
+    time), with partial sums before the shuffle.  Requests in one bucket are
+    less than 30 s apart, so they always share a burst, and two consecutive
+    non-empty buckets share one exactly when the gap between them is under
+    30 s.  The per-session merge therefore runs over at most one row per
+    30 s of the session's time span, however many requests a session (such
+    as an automated one) sends.  Works on the table the stream writes
+    (streaming session windows would only emit a burst once the watermark
+    passes it).
+    """
+    reqs = events.dropDuplicates(["request_id"])
+    micros = F.unix_micros("requested_at")
+    order_key = F.struct("requested_at", "request_id")
+    buckets = (reqs.groupBy("session_id", F.floor(micros / F.lit(BURST_GAP_MICROS)).alias("bucket"))
+               .agg(F.min("requested_at").alias("first_at"), F.max("requested_at").alias("last_at"),
+                    F.count(F.lit(1)).alias("n"),
+                    F.max_by("typed", order_key).alias("last_typed"), F.max(order_key).alias("last_key")))
+    w = Window.partitionBy("session_id").orderBy("bucket")
+    gap = F.unix_micros("first_at") - F.unix_micros(F.lag("last_at").over(w))
+    starts = buckets.withColumn("_start", F.when(gap.isNull() | (gap >= BURST_GAP_MICROS), 1).otherwise(0))
+    numbered = starts.withColumn(
+        "burst", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return (numbered.groupBy("session_id", "burst").agg(
+        F.min("first_at").alias("burst_start"),
+        (F.max("last_at") + F.expr("INTERVAL 30 SECONDS")).alias("burst_end"),
+        F.sum("n").cast("bigint").alias("requests"),
+        F.max_by("last_typed", "last_key").alias("last_typed"))
+        .select("session_id", "burst_start", "burst_end", "requests", "last_typed"))
 
 
 def hourly_context_counts(requests: DataFrame) -> DataFrame:
