@@ -1,7 +1,7 @@
 """Jobs over the raw corpus (``gram_lines``) and the stop list (``stop_words``).
 
 Each function reads the tables of ``data_dir`` with their declared schemas
-and returns a lazy DataFrame; nothing is collected to the driver.
+and returns a lazy DataFrame; nothing is collected to the Spark driver.
 """
 
 from __future__ import annotations

@@ -68,23 +68,6 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     return f"{root}/kbgram-runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists on its file system (any Hadoop URI)."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(jpath))
-
-
-def delete_path(spark: SparkSession, path: str) -> None:
-    """Remove a folder this library created during the same run."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(jpath):
-        fs.delete(jpath, True)
-
-
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small marker file (used to mark a finished stage)."""
     jvm = spark.sparkContext._jvm
