@@ -32,6 +32,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kbgram.session import checkpoint_root
+
 _PART = "_rk_part"
 _IDX = "_rk_idx"
 _LOCAL = "_rk_local"
@@ -109,11 +111,20 @@ def global_order(df: DataFrame, group_cols: Sequence[str], order: Sequence[Colum
 
 
 def rank_within_groups(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
-                       rank_col: str = "rank", num_partitions: int | None = None) -> DataFrame:
+                       rank_col: str = "rank", num_partitions: int | None = None,
+                       materialize: bool = True) -> DataFrame:
     """``df`` with ``rank_col``: the 1-based position of each row within its
     group in the given order (ties get consecutive numbers), returned in
-    global order.  No group is ever gathered into a single task."""
+    global order.  No group is ever gathered into a single task.
+
+    The input is read three times (range sampling, partition edges, the
+    numbering itself), so by default it is first stored with a reliable
+    checkpoint in ``spark.checkpoint.dir``; pass ``materialize=False`` when
+    ``df`` is a cheap scan of stored files."""
     group_cols = list(group_cols)
+    if materialize:
+        checkpoint_root(df.sparkSession)
+        df = df.checkpoint(eager=True)
     # An explicit partition count keeps adaptive execution from coalescing
     # the range shuffle, so both readers of it see the same partitions.
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

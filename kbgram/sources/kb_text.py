@@ -41,7 +41,7 @@ def read_ordered_lines(spark: SparkSession, path: str) -> DataFrame:
                    F.monotonically_increasing_id().alias("_seq")))
     numbered = rank_within_groups(raw.withColumn("_all", F.lit(0)), ["_all"],
                                   [F.col("_file").asc(), F.col("_block").asc(), F.col("_seq").asc()],
-                                  "line_no")
+                                  "line_no", materialize=False)
     return numbered.select(F.col("line_no").cast("bigint"), F.col("value").alias("line"))
 
 
