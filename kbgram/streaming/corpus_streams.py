@@ -1,6 +1,7 @@
 """Corpus streams: landed ``gram_lines`` files read with Structured Streaming.
 
-* :func:`start_trigram_counts` keeps the trigram count table current.
+* :func:`start_trigram_counts` keeps the trigram counts current (state
+  store plus an append-only change log).
 * :func:`start_knowledge_base` keeps the ranked knowledge base current; every
   batch changes ``c0`` and pooled counts, so the table is rebuilt from the
   current counts after each batch.
@@ -25,7 +26,7 @@ from kbgram.operators.knowledge_base import CountTables, surviving_records
 from kbgram.operators.parse import accepted_records, rejected_lines
 from kbgram.operators.scoring import rank_knowledge_base, score
 from kbgram.sources.tables import GRAM_LINES
-from kbgram.streaming.versioned import VersionedTable
+from kbgram.streaming.versioned import ChangeLog, VersionedTable
 
 
 def corpus_stream(spark: SparkSession, landing_path: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -53,16 +54,31 @@ def _count_batch(spark: SparkSession, stop_words: DataFrame, table: VersionedTab
 
 def start_trigram_counts(stream: DataFrame, stop_words: DataFrame, table_root: str,
                          checkpoint: str, available_now: bool = False) -> StreamingQuery:
-    """Keeps ``w1, w2, w3, n3`` of every surviving trigram current in a
-    versioned table at ``table_root``."""
-    table = VersionedTable(stream.sparkSession, table_root)
-    writer = (stream.writeStream.foreachBatch(_count_batch(stream.sparkSession, stop_words, table))
+    """Keeps ``w1, w2, w3, n3`` of every surviving trigram current.
+
+    The running sums live in the streaming state store (checkpointed with
+    the query); each micro-batch appends only the trigrams it changed, with
+    their new totals, to a change log at ``table_root`` committed by batch id.
+    Read the current table with :func:`read_trigram_counts`.
+    """
+    counts_stream = counts.trigram_counts(surviving_records(stream, stop_words, ()))
+    log = ChangeLog(stream.sparkSession, table_root)
+
+    def apply(changes: DataFrame, batch_id: int) -> None:
+        log.append(batch_id, changes)
+
+    writer = (counts_stream.writeStream.outputMode("update").foreachBatch(apply)
               .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
+def read_trigram_counts(spark: SparkSession, table_root: str) -> DataFrame | None:
+    """The current trigram counts kept by :func:`start_trigram_counts`."""
+    return ChangeLog(spark, table_root).current(["w1", "w2", "w3"], ["n3"])
+
+
 def knowledge_base_from_counts(trigrams: DataFrame) -> DataFrame:
     """The ranked knowledge base of a trigram count table."""
     tables = CountTables(trigrams, counts.unigram_counts(trigrams), counts.bigram_counts(trigrams),

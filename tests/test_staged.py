@@ -60,3 +60,13 @@ def test_versioned_table_applies_a_tag_once(spark, tmp_path):
     assert table.commit("b2", df.union(df))
     assert table.read_latest().count() == 2
     assert table.tags() == {"b1", "b2"}
+
+
+def test_change_log_keeps_latest_value_per_key(spark, tmp_path):
+    from kbgram.streaming.versioned import ChangeLog
+    log = ChangeLog(spark, str(tmp_path / "log"))
+    assert log.current(["k"], ["v"]) is None
+    assert log.append(0, spark.createDataFrame([("a", 1), ("b", 2)], "k string, v long"))
+    assert log.append(1, spark.createDataFrame([("a", 5)], "k string, v long"))
+    assert not log.append(1, spark.createDataFrame([("a", 9)], "k string, v long"))
+    assert sorted(map(tuple, log.current(["k"], ["v"]).collect())) == [("a", 5), ("b", 2)]
