@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from kbgram.operators.ranking import top_k_per_group
 from kbgram.operators.requests import answer_requests, with_context
 from kbgram.sources.tables import COMPLETION_REQUESTS
-from kbgram.streaming.versioned import VersionedTable
+from kbgram.streaming.versioned import ChangeLog, VersionedTable
 
 LATE_AFTER = "10 minutes"
 LATE_AFTER_SECONDS = 600
@@ -155,24 +155,17 @@ def start_append(df: DataFrame, path: str, checkpoint: str,
     return writer.start()
 
 
-def start_keyed_updates(df: DataFrame, keys: list[str], root: str, checkpoint: str,
+def start_keyed_updates(df: DataFrame, root: str, checkpoint: str,
                         available_now: bool = False) -> StreamingQuery:
-    """Runs a streaming aggregation in update mode and merges each batch's
-    updated rows into a versioned table keyed by ``keys`` (rows of a key are
-    replaced).  Windows stay open until the watermark passes them and the
-    table always holds their latest values, including windows still open
-    when the input ends."""
-    table = VersionedTable(df.sparkSession, root)
+    """Runs a streaming aggregation in update mode; each batch appends the
+    groups it changed, with their new values, to a change log at ``root``
+    committed by batch id.  Windows stay open until the watermark passes them,
+    and the log holds their latest values, including windows still open when
+    the input ends.  Read it with :func:`read_keyed`."""
+    log = ChangeLog(df.sparkSession, root)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        tag = f"batch-{batch_id}"
-        if table.is_applied(tag):
-            return
-        current = table.read_latest()
-        merged = batch if current is None else (
-            current.join(batch.select(*keys), on=[current[k].eqNullSafe(batch[k]) for k in keys],
-                         how="left_anti").unionByName(batch))
-        table.commit(tag, merged)
+        log.append(batch_id, batch)
 
     writer = (df.writeStream.outputMode("update").foreachBatch(apply)
               .option("checkpointLocation", checkpoint))
@@ -181,6 +174,11 @@ def start_keyed_updates(df: DataFrame, keys: list[str], root: str, checkpoint: s
     return writer.start()
 
 
+def read_keyed(spark: SparkSession, root: str, keys: list[str], values: list[str]) -> DataFrame | None:
+    """The latest value of every group written by :func:`start_keyed_updates`."""
+    return ChangeLog(spark, root).current(keys, values)
+
+
 def start_request_answers(stream: DataFrame, scored: DataFrame, root: str, checkpoint: str,
                           available_now: bool = False) -> StreamingQuery:
     """Answers each new request once against a fixed knowledge base
