@@ -105,7 +105,7 @@ class StagedRun:
             ("scored", lambda p: kb_text.kb_lines(score_stages(
                 *stage_files.read_stage_folders(spark, self.path("context"), self.path("suffix"))))
              .write.text(p)),
-            ("kb", lambda p: kb_text.write_kb_text(sort_scored_rows(self.scored()), p)),
+            ("kb", lambda p: kb_text.write_kb_text(sort_scored_rows(self.scored(), materialize=False), p)),
         ]
         for stage, write in steps:
             if not step(stage, write):

@@ -63,19 +63,21 @@ def scored_line_order():
     return [missing.asc(), F.col("prob").desc(), F.col("w3").asc()]
 
 
-def sort_scored_rows(scored: DataFrame) -> DataFrame:
-    """Every scored row with its rank in its context, in global order."""
+def sort_scored_rows(scored: DataFrame, materialize: bool = True) -> DataFrame:
+    """Every scored row with its rank in its context, in global order
+    (``materialize=False`` when ``scored`` is a cheap parse of stored lines)."""
     ranked = rank_within_groups(scored.select("w1", "w2", "w3", "prob"), ["w1", "w2"],
-                                scored_line_order())
+                                scored_line_order(), materialize=materialize)
     return ranked.select("w1", "w2", "rank", "w3", "prob")
 
 
 def sort_scored_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored lines ordered into the knowledge base: context, then score."""
-    return sort_scored_rows(scored_rows(read_table(spark, data_dir, "scored_lines"), keep=()))
+    return sort_scored_rows(scored_rows(read_table(spark, data_dir, "scored_lines"), keep=()),
+                            materialize=False)
 
 
-def collated_order(scored: DataFrame, locale: str = HEBREW_LOCALE) -> DataFrame:
+def collated_order(scored: DataFrame, locale: str = HEBREW_LOCALE, materialize: bool = True) -> DataFrame:
     """Rows ordered by locale collation of ``'w1 w2 w3'`` (ties by the words'
     code points, then score ascending with NaN last), with ``position`` the
     1-based place in the whole output.  Collation only orders; rows are never
@@ -84,10 +86,11 @@ def collated_order(scored: DataFrame, locale: str = HEBREW_LOCALE) -> DataFrame:
     order = [text.asc(), F.col("w1").asc(), F.col("w2").asc(), F.col("w3").asc(),
              F.isnan("prob").asc(), F.col("prob").asc()]
     ranked = rank_within_groups(scored.select("w1", "w2", "w3", "prob").withColumn("_all", F.lit(0)),
-                                ["_all"], order, "position")
+                                ["_all"], order, "position", materialize=materialize)
     return ranked.select(F.col("position").cast("bigint"), "w1", "w2", "w3", "prob")
 
 
 def hebrew_collated_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored rows in Hebrew-locale collation order of the trigram text."""
-    return collated_order(scored_rows(read_table(spark, data_dir, "scored_lines"), keep=()))
+    return collated_order(scored_rows(read_table(spark, data_dir, "scored_lines"), keep=()),
+                          materialize=False)
