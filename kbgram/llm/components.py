@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from kbgram.session import new_run_folder
@@ -16,33 +18,56 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def contract(v: np.ndarray, u: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The linked ids that are not the smallest they reach by the given links, and the smallest."""
+    ids, ends = np.unique(np.stack((v, u)), return_inverse=True)
+    v, u = ends.reshape(2, -1)
+    least = np.arange(len(ids))
+    while True:
+        low = np.minimum(least[v], least[u])
+        new = least.copy()
+        np.minimum.at(new, least[v], low)
+        np.minimum.at(new, least[u], low)
+        new = new[new]
+        if (new == least).all():
+            far = np.flatnonzero(least != np.arange(len(ids)))
+            return ids[far], ids[least[far]]
+        least = new
+
+
+def _contracted(batches):
+    for batch in batches:
+        links = contract(batch.column(0).to_numpy(), batch.column(1).to_numpy())
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in links], names=["v", "u"])
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest id reachable from each linked id.
 
-    ``links`` has two columns of ids in any order, repeats allowed; the result has
+    ``links`` has two columns of long ids in any order, repeats allowed; the result has
     ``id`` and ``component_id``, one row per id that occurs in a link to another id.
 
-    Alternates two steps until nothing changes: every id's larger neighbours are
-    linked to its smallest neighbour, then every id's smaller neighbours are.  The
-    number of passes grows with the logarithm of the longest chain, and an id with
-    very many neighbours is aggregated before the shuffle and joined, never gathered.
+    Each task first contracts the links it holds.  Two steps then alternate until nothing
+    changes: every id's larger neighbours are linked to its smallest neighbour, then every
+    id's smaller neighbours are.  The number of passes grows with the logarithm of the
+    longest chain, and an id with very many neighbours is aggregated before the shuffle
+    and joined, never gathered.
     """
     a, b = links.columns
-    edges = stored(links.where(F.col(a) != F.col(b))
-                   .select(F.greatest(a, b).alias("v"), F.least(a, b).alias("u")).distinct(), "links")
-    summary = None
+    edges, summary = links.where(F.col(a) != F.col(b)).mapInArrow(_contracted, "v long, u long").distinct(), None
     while True:
+        seen = Observation()
+        edges = stored(edges.observe(seen, F.count("*").alias("n"), F.sum(
+            F.xxhash64("v", "u").cast("decimal(20,0)")).alias("total")), "links")
+        if seen.get == summary:
+            return edges.select(F.col("v").alias("id"), F.col("u").alias("component_id"))
+        summary = seen.get
         both = edges.unionByName(edges.select(F.col("u").alias("v"), F.col("v").alias("u")))
         least = both.groupBy("v").agg(F.least(F.min("u"), F.col("v")).alias("m"))
         large = (both.join(least, "v").where(F.col("u") > F.col("v"))
                  .select(F.col("u").alias("v"), F.col("m").alias("u")).distinct())
         least = large.groupBy("v").agg(F.min("u").alias("m"))
-        small = (large.join(least, "v")
+        edges = (large.join(least, "v")
                  .select(F.inline(F.array(F.struct(F.col("v").alias("v"), F.col("m").alias("u")),
                                           F.struct(F.col("u").alias("v"), F.col("m").alias("u")))))
                  .where("v != u").distinct())
-        edges = stored(small, "links")
-        row = edges.agg(F.count("*"), F.sum(F.xxhash64("v", "u").cast("decimal(20,0)"))).first()
-        if tuple(row) == summary:
-            return edges.select(F.col("v").alias("id"), F.col("u").alias("component_id"))
-        summary = tuple(row)

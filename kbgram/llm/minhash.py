@@ -7,14 +7,15 @@ of coordinates form bands; documents that agree on a band become candidates, and
 candidate link counts only if the full sets are similar enough.
 
 Equal sets are merged first, so a document with any number of copies is compared once.
-Within a band value, everyone is compared with one leader; as most near copies join
-one component that way, only members that are still apart are compared further, until
-every pair of a band value is either compared or already connected.
+Within a band value, everyone is first compared with one leader, which joins most near
+copies into one component; where members are still apart, all of them are compared in
+blocks, so that no link is lost and no list of all pairs is ever made.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from kbgram.llm.components import connected_components, stored
 from kbgram.llm.words import Words, distinct_per_text, mix, shingles, text_slices
 
 BANDS, BAND_WIDTH = 30, 5
-LEADER_ROUNDS = 3
+BLOCK = 512
 
 
 def _scatter(x: np.ndarray) -> np.ndarray:
@@ -106,6 +107,55 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("a", "b"))
 
 
+def _compare_blocks(percent: int):
+    """Links between the components of two blocks of documents, one per pair of components."""
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        columns, at = np.unique(np.concatenate(rows.shingles.to_list()), return_inverse=True)
+        sizes = rows.shingles.str.len().to_numpy()
+        row = np.repeat(np.arange(len(rows)), sizes)
+        order = np.argsort(at, kind="stable")
+        at, row = at[order], row[order]
+        a, b = (np.flatnonzero(rows.block == x) for x in (rows.block.min(), rows.block.max()))
+        common = np.zeros((len(a), len(b)), dtype=np.float32)
+        for first in range(0, len(columns), 4096):
+            part = slice(*np.searchsorted(at, (first, first + 4096)))
+            has = np.zeros((len(rows), 4096), dtype=np.float32)
+            has[row[part], at[part] - first] = 1
+            common += has[a] @ has[b].T
+        component = rows.component_id.to_numpy()
+        near = ((100 * common >= percent * (sizes[a][:, None] + sizes[b] - common))
+                & (component[a][:, None] != component[b]))
+        i, j = np.nonzero(near)
+        return pd.DataFrame({"a": component[a][i], "b": component[b][j]}).drop_duplicates()
+
+    return run
+
+
+def _links_between_components(members: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links that connect further components among documents that share a band value.
+
+    Documents joined by band values whose members are still apart form a cluster, and
+    all its members are compared, block by block, so a task holds two blocks at most."""
+    apart = (members.join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+             .withColumn("component_id", F.coalesce("component_id", "doc_id")))
+    split = (apart.groupBy("band").agg(F.min("component_id").alias("x"), F.max("component_id").alias("y"),
+                                       F.count("*").alias("size"), F.min("doc_id").alias("first"))
+             .where("x < y and size > 2").select("band", "first"))
+    apart = stored(apart.join(split, "band").select("doc_id", "component_id", "first").distinct(), "apart")
+    clusters = connected_components(apart.select("doc_id", "first"))
+    clustered = (apart.select("doc_id", "component_id").distinct()
+                 .join(clusters.select(F.col("id").alias("doc_id"), F.col("component_id").alias("cluster")), "doc_id", "left")
+                 .withColumn("cluster", F.coalesce("cluster", "doc_id")))
+    sizes = clustered.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    block, other = F.col("block"), F.col("other")
+    return (clustered.join(sizes, "cluster").join(sets, "doc_id")
+            .withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+            .groupBy("cluster", F.least(block, other).alias("i"), F.greatest(block, other).alias("j"))
+            .applyInPandas(_compare_blocks(percent), "a long, b long"))
+
+
 def near_duplicates(docs: DataFrame, size: int = 4, percent: int = 80,
                     bands: int = BANDS, width: int = BAND_WIDTH) -> DataFrame:
     """Groups the documents linked by 100 * intersection >= ``percent`` * union of their
@@ -130,39 +180,16 @@ def near_duplicates(docs: DataFrame, size: int = 4, percent: int = 80,
 
     sets = stored(shingle_sets(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), size)
                   .dropDuplicates(["doc_id"]), "shingle-sets")
-    close = f"100 * least(n, m) >= {percent} * greatest(n, m)"
-    tested = links = None
-    apart = members.withColumn("component_id", F.col("doc_id"))
-    for turn in range(LEADER_ROUNDS + 1):
-        if turn:
-            components = connected_components(links).withColumnRenamed("id", "doc_id")
-            apart = (members.join(components, "doc_id", "left")
-                     .withColumn("component_id", F.coalesce("component_id", "doc_id")))
-            split = (apart.groupBy("band").agg(F.min("component_id").alias("x"), F.max("component_id").alias("y"),
-                                               F.count("*").alias("size"))
-                     .where("x < y and size > 2").select("band"))
-            apart = stored(apart.join(split, "band"), "apart")
-            if apart.isEmpty():
-                break
-        order = F.xxhash64("doc_id", F.lit(turn)) if turn else F.col("doc_id")
-        others = apart.select("band", F.col("doc_id").alias("other"), F.col("n").alias("m"),
-                              F.col("component_id").alias("other_component"))
-        if turn < LEADER_ROUNDS:
-            others = apart.groupBy("band").agg(
-                F.min_by(F.struct(*[F.col(x).alias(y) for x, y in (
-                    ("doc_id", "other"), ("n", "m"), ("component_id", "other_component"))]), order).alias("leader")
-            ).select("band", "leader.*")
-        pairs = (apart.join(others, "band").where(f"component_id != other_component and {close}")
-                 .select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct())
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = stored(pairs, "pairs")
-        found = stored(_similar(pairs, sets, percent), "similar")
-        tested = pairs if tested is None else tested.unionByName(pairs)
-        links = found if links is None else links.unionByName(found)
+    leaders = members.groupBy("band").agg(F.min_by(F.struct(F.col("doc_id").alias("a"), F.col("n").alias("m")),
+                                                   "doc_id").alias("leader")).select("band", "leader.*")
+    pairs = (members.join(leaders, "band")
+             .where(f"a < doc_id and 100 * least(n, m) >= {percent} * greatest(n, m)")
+             .select("a", F.col("doc_id").alias("b")).distinct())
+    links = stored(_similar(pairs, sets, percent), "similar")
+    more = _links_between_components(members, connected_components(links), sets, percent)
 
     classed = sketches.join(classes, ["set_a", "set_b", "n_shingles"], "left")
-    components = connected_components(links).select(F.col("id").alias("class_id"), "component_id")
+    components = connected_components(links.unionByName(more)).select(F.col("id").alias("class_id"), "component_id")
     return (classed.join(components, "class_id", "left")
             .select("doc_id", "n_shingles",
                     F.when(F.expr("n_shingles > 0 and doc_id is not null"), F.coalesce("component_id", "class_id"))
