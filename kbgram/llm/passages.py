@@ -61,7 +61,8 @@ def shared_passages(docs: DataFrame, pairs: DataFrame, min_words: int, percent:
                  *(pa.array(table[:, k]) for k in range(1, 5))],
                 names=["doc_id", "other_id", "first_word", "n_words", "first_byte", "end_byte"])
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    # Merge joins at every size: pairs grow with the corpus, and a document in many can be split.
+    texts = docs.select(F.col("doc_id").cast("long"), "text").hint("merge")
     return (pairs.join(texts, "doc_id")
             .join(texts.withColumnsRenamed({"doc_id": "other_id", "text": "other_text"}), "other_id")
             .select("doc_id", "other_id", "text", "other_text")
