@@ -9,7 +9,9 @@ single task.  :func:`rank_within_groups` avoids that:
    large group is split over many partitions.  The result is in global order.
 2. Number the rows of each partition, restarting at every group change
    (a vectorised pass over Arrow record batches, one partition at a time;
-   values pass through untouched, NaN and 64-bit integers included).
+   values pass through untouched, NaN and 64-bit integers included), and
+   store the numbered rows, so that the steps below and the result agree
+   on which rows lay together whatever is done with the result.
 3. A group can continue from one partition into the next only at the
    partition edges.  The first and last group of every partition (two rows
    per partition, so bounded by the partition count) give, by a running sum,
@@ -113,20 +115,18 @@ def global_order(df: DataFrame, group_cols: Sequence[str], order: Sequence[Colum
 def rank_within_groups(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
                        rank_col: str = "rank", num_partitions: int | None = None,
                        materialize: bool = True) -> DataFrame:
-    """``df`` with ``rank_col``: the 1-based position of each row within its
-    group in the given order (ties get consecutive numbers), returned in
-    global order.  No group is ever gathered into a single task.
-
-    The input is read three times (range sampling, partition edges, the
-    numbering itself), so by default it is first stored with a reliable
-    checkpoint in ``spark.checkpoint.dir``; pass ``materialize=False`` when
-    ``df`` is a cheap scan of stored files."""
+    """``df`` with ``rank_col``: the 1-based position (64-bit) of each row
+    within its group in the given order (ties get consecutive numbers),
+    returned in global order.  No group is ever gathered into a single task.
+
+    Runs when called, as the numbered rows are stored in
+    ``spark.checkpoint.dir``.  The input is read twice (range sampling and
+    the sort), so by default it is stored there first too; pass
+    ``materialize=False`` when ``df`` is a cheap scan of stored files."""
     group_cols = list(group_cols)
+    checkpoint_root(df.sparkSession)
     if materialize:
-        checkpoint_root(df.sparkSession)
         df = df.checkpoint(eager=True)
-    # An explicit partition count keeps adaptive execution from coalescing
-    # the range shuffle, so both readers of it see the same partitions.
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = global_order(df, group_cols, order, n)
     out_schema = T.StructType(list(df.schema.fields) + [
@@ -134,7 +134,7 @@ def rank_within_groups(df: DataFrame, group_cols: Sequence[str], order: Sequence
         T.StructField(_IDX, T.LongType(), False),
         T.StructField(_LOCAL, T.LongType(), False),
     ])
-    numbered = ordered.mapInArrow(_numbering(group_cols), out_schema)
+    numbered = ordered.mapInArrow(_numbering(group_cols), out_schema).checkpoint(eager=True)
 
     # First and last group of each partition: one row per partition.
     key = F.struct(*[F.col(c) for c in group_cols])
@@ -159,7 +159,7 @@ def rank_within_groups(df: DataFrame, group_cols: Sequence[str], order: Sequence
     joined = numbered.join(carry, cond, "left")
     return joined.select(
         *[numbered[c] for c in df.columns],
-        (numbered[_LOCAL] + F.coalesce(carry["before"], F.lit(0))).cast("int").alias(rank_col))
+        (numbered[_LOCAL] + F.coalesce(carry["before"], F.lit(0))).alias(rank_col))
 
 
 def top_k_per_group(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],

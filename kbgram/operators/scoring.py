@@ -40,7 +40,7 @@ def rank_knowledge_base(scored: DataFrame, num_partitions: int | None = None) ->
     """``w1, w2, w3, prob, rank`` in global knowledge-base order."""
     ranked = rank_within_groups(scored.select("w1", "w2", "w3", "prob"), CONTEXT,
                                 kb_order(), "rank", num_partitions)
-    return ranked.select("w1", "w2", "w3", "prob", "rank")
+    return ranked.select("w1", "w2", "w3", "prob", F.col("rank").cast("int"))
 
 
 def top_suggestions(scored: DataFrame, k: int) -> DataFrame:

@@ -120,7 +120,7 @@ def pruned_knowledge_base(spark: SparkSession, data_dir: str,
     kept = (stats.where(F.col("n3") >= min_count)
             .select("w1", "w2", "w3", probability(F.col("n1"), F.col("n2"), F.col("n3"),
                                                   F.col("c0"), F.col("c1"), F.col("c2")).alias("prob")))
-    return rank_within_groups(kept, CONTEXT, kb_order()).select("w1", "w2", "w3", "prob", "rank")
+    return rank_within_groups(kept, CONTEXT, kb_order()).select("w1", "w2", "w3", "prob", F.col("rank").cast("int"))
 
 
 def context_fanout(spark: SparkSession, data_dir: str) -> DataFrame:

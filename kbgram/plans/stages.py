@@ -68,7 +68,7 @@ def sort_scored_rows(scored: DataFrame, materialize: bool = True) -> DataFrame:
     (``materialize=False`` when ``scored`` is a cheap parse of stored lines)."""
     ranked = rank_within_groups(scored.select("w1", "w2", "w3", "prob"), ["w1", "w2"],
                                 scored_line_order(), materialize=materialize)
-    return ranked.select("w1", "w2", "rank", "w3", "prob")
+    return ranked.select("w1", "w2", F.col("rank").cast("int"), "w3", "prob")
 
 
 def sort_scored_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +87,7 @@ def collated_order(scored: DataFrame, locale: str = HEBREW_LOCALE, materialize:
              F.isnan("prob").asc(), F.col("prob").asc()]
     ranked = rank_within_groups(scored.select("w1", "w2", "w3", "prob").withColumn("_all", F.lit(0)),
                                 ["_all"], order, "position", materialize=materialize)
-    return ranked.select(F.col("position").cast("bigint"), "w1", "w2", "w3", "prob")
+    return ranked.select("position", "w1", "w2", "w3", "prob")
 
 
 def hebrew_collated_order(spark: SparkSession, data_dir: str) -> DataFrame:

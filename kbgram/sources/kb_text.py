@@ -3,8 +3,8 @@ trigram, in global order across parallel files.
 
 The ranked table is already range-partitioned and sorted, so each task
 writes one slice of the global order and the part files, named by partition
-index, read back in name order give that order.  A single-file mode
-concatenates the partitions in order without a new sort.
+index, read back in name order give that order.  A single-file mode sorts
+everything in one task.
 """
 
 from __future__ import annotations
@@ -26,10 +26,9 @@ def kb_lines(kb: DataFrame) -> DataFrame:
 def write_kb_text(kb: DataFrame, path: str, single_file: bool = False,
                   mode: str = "errorifexists") -> None:
     """Write a globally ordered knowledge base as text lines (no trailing TAB)."""
-    lines = kb_lines(kb)
     if single_file:
-        lines = lines.coalesce(1)
-    lines.write.mode(mode).text(path)
+        kb = kb.repartition(1).sortWithinPartitions("w1", "w2", "rank")
+    kb_lines(kb).write.mode(mode).text(path)
 
 
 def read_ordered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -42,7 +41,7 @@ def read_ordered_lines(spark: SparkSession, path: str) -> DataFrame:
     numbered = rank_within_groups(raw.withColumn("_all", F.lit(0)), ["_all"],
                                   [F.col("_file").asc(), F.col("_block").asc(), F.col("_seq").asc()],
                                   "line_no", materialize=False)
-    return numbered.select(F.col("line_no").cast("bigint"), F.col("value").alias("line"))
+    return numbered.select("line_no", F.col("value").alias("line"))
 
 
 def read_kb_text(spark: SparkSession, path: str) -> DataFrame:

@@ -43,6 +43,21 @@ def test_global_order_is_kept(spark):
     assert [r.pos for r in ranked.collect()] == list(range(1, len(got) + 1))
 
 
+def test_ranks_survive_what_is_done_with_the_result(spark):
+    df = spark.range(3600).select((F.col("id") % 3).alias("g"), F.hash("id").alias("p"), "id")  # no nullable column
+    want = {r.id: r.rank for r in df.withColumn(
+        "rank", F.row_number().over(Window.partitionBy("g").orderBy("p", "id"))).collect()}
+    for reuse in ("true", "false"):
+        spark.conf.set("spark.sql.exchange.reuse", reuse)
+        try:
+            ranked = rank_within_groups(df, ["g"], [F.col("p").asc(), F.col("id").asc()], num_partitions=7)
+            for result in (ranked, ranked.coalesce(2), ranked.union(ranked.limit(0))):
+                assert {r.id: r.rank for r in result.collect()} == want
+        finally:
+            spark.conf.unset("spark.sql.exchange.reuse")
+    assert dict(ranked.dtypes)["rank"] == "bigint"
+
+
 def test_top_k_matches_full_rank(spark):
     df = spark.createDataFrame(rows(3000, 7), "a string, b string, p double, w string, big long")
     order = [F.col("big").desc()]
