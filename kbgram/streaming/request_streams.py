@@ -1,18 +1,21 @@
 """Request streams: the auto-complete log read with Structured Streaming.
 
-A request is late when it arrived more than :data:`LATE_AFTER` after it was
-typed (client time); late requests are reported, not counted.  Copies of a
-request share ``request_id`` and every other column, so they are dropped with
-``dropDuplicatesWithinWatermark`` on the arrival time, which keeps the
-de-duplication state bounded.  Event-time windows use a watermark of
-:data:`LATE_AFTER` on ``requested_at``, so a window stays open for that long.
-
-The row-level steps are plain DataFrame functions and work on a batch table
-as well as on a stream.
+Every stream keeps the clean request log: each micro-batch appends the requests
+it brings that the log does not hold yet.  Copies of a request are identical,
+arrival time included, so a batch is compared only with the stretch of the log
+that arrived in the same span, and a file that lands hours late loses nothing.
+What a job derives from new requests (counts, answers) is appended with them,
+and partial counts are summed on reading.
+
+A request is late when it arrived more than :data:`LATE_AFTER_SECONDS` after it
+was typed.  That depends on the request alone, so a client whose clock runs
+ahead does not make others late.  Late requests are reported, not counted.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,11 +23,9 @@ from pyspark.sql.streaming import StreamingQuery
 from kbgram.operators.ranking import top_k_per_group
 from kbgram.operators.requests import answer_requests, with_context
 from kbgram.sources.tables import COMPLETION_REQUESTS
-from kbgram.streaming.versioned import ChangeLog, VersionedTable
+from kbgram.streaming.versioned import VersionedTable
 
-LATE_AFTER = "10 minutes"
 LATE_AFTER_SECONDS = 600
-DEDUP_HORIZON = "1 hour"
 TOP_CONTEXTS = 5
 
 
@@ -43,33 +44,18 @@ def is_late() -> F.Column:
     return delay_seconds() > LATE_AFTER_SECONDS
 
 
-def once_per_request(requests: DataFrame) -> DataFrame:
-    """One row per request_id (copies are identical)."""
-    if requests.isStreaming:
-        return (requests.withWatermark("received_at", DEDUP_HORIZON)
-                .dropDuplicatesWithinWatermark(["request_id"]))
-    return requests.dropDuplicates(["request_id"])
-
-
 def late_requests(requests: DataFrame) -> DataFrame:
     """Requests that arrived too late: ``request_id, session_id,
     requested_at, received_at, delay_seconds``."""
-    return (once_per_request(requests).where(is_late())
+    return (requests.where(is_late())
             .select("request_id", "session_id", "requested_at", "received_at",
                     delay_seconds().alias("delay_seconds")))
 
 
-def _on_time(requests: DataFrame) -> DataFrame:
-    on_time = requests.where(~is_late())
-    if requests.isStreaming:
-        on_time = on_time.withWatermark("requested_at", LATE_AFTER)
-    return on_time.dropDuplicates(["request_id", "requested_at"])
-
-
 def minute_session_counts(requests: DataFrame) -> DataFrame:
     """On-time requests per (one-minute window of client time, session):
-    ``window_start, window_end, session_id, n`` (one stateful aggregation)."""
-    return (_on_time(requests)
+    ``window_start, window_end, session_id, n``."""
+    return (requests.where(~is_late())
             .groupBy(F.window("requested_at", "1 minute").alias("w"), "session_id")
             .agg(F.count(F.lit(1)).alias("n"))
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
@@ -87,9 +73,8 @@ def minute_volume(per_session: DataFrame) -> DataFrame:
 
 
 def session_events(requests: DataFrame) -> DataFrame:
-    """On-time requests of known sessions, once each: the input of
-    :func:`typing_bursts`, kept by the stream as an append-only table."""
-    return (_on_time(requests).where(F.col("session_id").isNotNull())
+    """On-time requests of known sessions: the input of :func:`typing_bursts`."""
+    return (requests.where(~is_late()).where(F.col("session_id").isNotNull())
             .select("request_id", "session_id", "requested_at", "typed"))
 
 
@@ -106,9 +91,7 @@ def typing_bursts(events: DataFrame) -> DataFrame:
     non-empty buckets share one exactly when the gap between them is under
     30 s.  The per-session merge therefore runs over at most one row per
     30 s of the session's time span, however many requests a session (such
-    as an automated one) sends.  Works on the table the stream writes
-    (streaming session windows would only emit a burst once the watermark
-    passes it).
+    as an automated one) sends.
     """
     reqs = events.dropDuplicates(["request_id"])
     micros = F.unix_micros("requested_at")
@@ -132,75 +115,59 @@ def typing_bursts(events: DataFrame) -> DataFrame:
 
 def hourly_context_counts(requests: DataFrame) -> DataFrame:
     """Requests per (hour of client time, context)."""
-    ctx = with_context(_on_time(requests)).where(F.col("w1").isNotNull())
+    ctx = with_context(requests.where(~is_late())).where(F.col("w1").isNotNull())
     return (ctx.groupBy(F.window("requested_at", "1 hour").alias("h"), "w1", "w2")
             .agg(F.count(F.lit(1)).alias("requests"))
             .select(F.col("h.start").alias("window_start"), "w1", "w2", "requests"))
 
 
 def popular_contexts(hourly: DataFrame, k: int = TOP_CONTEXTS) -> DataFrame:
-    """The ``k`` most requested contexts of each hour."""
+    """The ``k`` most requested contexts of each hour, from partial counts."""
+    hourly = hourly.groupBy("window_start", "w1", "w2").agg(F.sum("requests").alias("requests"))
     top = top_k_per_group(hourly, ["window_start"],
                           [F.col("requests").desc(), F.col("w1").asc(), F.col("w2").asc()], k)
     return top.select("window_start", "rank", "w1", "w2", "requests")
 
 
-def start_append(df: DataFrame, path: str, checkpoint: str,
-                 available_now: bool = False) -> StreamingQuery:
-    """An exactly-once Parquet file sink in append mode."""
-    writer = (df.writeStream.format("parquet").option("path", path)
-              .option("checkpointLocation", checkpoint).outputMode("append"))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+def answers(scored: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Answers requests from a fixed knowledge base (``scored``: ``w1, w2, w3,
+    prob``, best stored as a table)."""
+    return lambda requests: answer_requests(
+        with_context(requests).select("request_id", "w1", "w2", "partial"), scored)
 
 
-def start_keyed_updates(df: DataFrame, root: str, checkpoint: str,
-                        available_now: bool = False) -> StreamingQuery:
-    """Runs a streaming aggregation in update mode; each batch appends the
-    groups it changed, with their new values, to a change log at ``root``
-    committed by batch id.  Windows stay open until the watermark passes them,
-    and the log holds their latest values, including windows still open when
-    the input ends.  Read it with :func:`read_keyed`."""
-    log = ChangeLog(df.sparkSession, root)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        log.append(batch_id, batch)
-
-    writer = (df.writeStream.outputMode("update").foreachBatch(apply)
-              .option("checkpointLocation", checkpoint))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
-
-
-def read_keyed(spark: SparkSession, root: str, keys: list[str], values: list[str]) -> DataFrame | None:
-    """The latest value of every group written by :func:`start_keyed_updates`."""
-    return ChangeLog(spark, root).current(keys, values)
-
-
-def start_request_answers(stream: DataFrame, scored: DataFrame, root: str, checkpoint: str,
-                          available_now: bool = False) -> StreamingQuery:
-    """Answers each new request once against a fixed knowledge base
-    (``scored``: ``w1, w2, w3, prob``, best stored as a table); every
-    micro-batch commits its answers as one version tagged by batch id."""
-    table = VersionedTable(stream.sparkSession, root)
+def start_request_log(stream: DataFrame, root: str, checkpoint: str,
+                      derived: Mapping[str, Callable[[DataFrame], DataFrame]] | None = None,
+                      available_now: bool = False) -> StreamingQuery:
+    """Merges the stream into the clean log at ``root``, one row per request,
+    and appends to each ``derived`` table what its function makes of the new
+    requests.  Every batch is committed by its id, so a retried one changes
+    nothing.  Read the tables with :func:`read_requests`."""
+    spark = stream.sparkSession
+    log = VersionedTable(spark, f"{root}/log")
+    tables = {name: VersionedTable(spark, f"{root}/{name}") for name in derived or {}}
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         tag = f"batch-{batch_id}"
-        if table.is_applied(tag):
-            return
-        contexts = with_context(batch).select("request_id", "w1", "w2", "partial")
-        table.commit(tag, answer_requests(contexts, scored))
-
-    writer = (once_per_request(stream).writeStream.foreachBatch(apply)
-              .option("checkpointLocation", checkpoint))
+        if not log.is_applied(tag):
+            new = batch.dropDuplicates(["request_id"])
+            paths = log.committed_paths()
+            first, last = new.agg(F.min("received_at"), F.max("received_at")).first()
+            if paths and first is not None:
+                held = (spark.read.parquet(*paths).where(F.col("received_at").between(first, last))
+                        .select("request_id"))
+                new = new.join(held, "request_id", "left_anti")
+            log.commit(tag, new)
+        new = spark.read.parquet(log.path_of(tag))
+        for name, table in tables.items():
+            table.commit(tag, derived[name](new))
+
+    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-def read_all_versions(spark: SparkSession, root: str, empty: DataFrame) -> DataFrame:
-    """The union of every committed version of an append-style table."""
-    paths = VersionedTable(spark, root).committed_paths()
-    return spark.read.parquet(*paths) if paths else empty
+def read_requests(spark: SparkSession, root: str, table: str = "log") -> DataFrame:
+    """All committed rows of the log or of a derived table (after a first batch)."""
+    return spark.read.parquet(*VersionedTable(spark, f"{root}/{table}").committed_paths())

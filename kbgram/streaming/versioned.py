@@ -30,7 +30,9 @@ class VersionedTable:
         for name in self._markers():
             if not name.isdigit():
                 continue
-            text = read_marker(self.spark, f"{self.root}/_versions/{name}") or ""
+            text = read_marker(self.spark, f"{self.root}/_versions/{name}")
+            if not text:  # left by a writer that died before filling it
+                continue
             folder, _, tag = text.partition("\t")
             out.append((int(name), folder, tag))
         return sorted(out)
@@ -49,6 +51,10 @@ class VersionedTable:
         path = self.latest_path()
         return self.spark.read.parquet(path) if path else None
 
+    def path_of(self, tag: str) -> str:
+        """The folder committed under ``tag``."""
+        return next(f"{self.root}/data/{folder}" for _, folder, t in self._entries() if t == tag)
+
     def committed_paths(self) -> list[str]:
         return [f"{self.root}/data/{folder}" for _, folder, _ in self._entries()]
 
@@ -58,7 +64,7 @@ class VersionedTable:
         entries = self._entries()
         if any(t == tag for _, _, t in entries):
             return False
-        seq = entries[-1][0] + 1 if entries else 0
+        seq = max((int(name) for name in self._markers() if name.isdigit()), default=-1) + 1
         folder = f"v{seq:08d}-{uuid.uuid4().hex[:12]}"
         df.write.parquet(f"{self.root}/data/{folder}")
         write_marker(self.spark, f"{self.root}/_versions/{seq:08d}", f"{folder}\t{tag}")
@@ -71,8 +77,8 @@ class ChangeLog:
     A streaming aggregation in update mode emits only the keys a batch
     changed, with their new totals; each batch is stored once under its
     batch id (a retried batch is skipped) and the current table is the
-    latest row of every key.  Batch cost is proportional to the batch, not
-    to the table; :meth:`compact` can fold the log into one version.
+    latest row of every key.  Writing a batch costs in proportion to the
+    batch, not to the table.
     """
 
     def __init__(self, spark: SparkSession, root: str):
