@@ -25,7 +25,7 @@ def test_statistics_match_brute_force(spark):
 
 def test_boilerplate_goes_and_copies_stay(spark):
     rng = random.Random(5)
-    own = lambda n=60: " ".join(f"w{rng.randrange(10 ** 6)}" for _ in range(n))
+    own = lambda n=60: " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(n))
     notice = "Made-up notice number 7: " + own(40)
     page, menu = own(), [own(30) for _ in range(6)]
     texts = [f"{own()}\n{notice}\n{own()}" for _ in range(40)] + [page + "\n" + own(5)] + [page] * 40
