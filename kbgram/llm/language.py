@@ -59,18 +59,30 @@ class LanguageModel:
                                np.searchsorted(text, np.arange(len(offsets) - 1))) / np.bincount(text)[:, None]
 
 
+def _described(batches):
+    """Each whole text's mean presence vector, as the bytes of 32-bit floats."""
+    for batch in batches:
+        for row, end, data, offsets in text_slices(batch.column(2)):
+            found, text = presence(data, offsets)
+            mean = np.add.reduceat(found, np.searchsorted(text, np.arange(end - row))) / np.bincount(text)[:, None]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0)[row:end], batch.column(1)[row:end],
+                 pa.array([m.tobytes() for m in mean.astype(np.float32)], pa.binary())], names=["lang", "place", "found"])
+
+
 def fit_languages(docs: DataFrame, ridge: float = 1e-2) -> LanguageModel:
-    """A model of the languages in ``lang``, from at most 400 texts of each, chosen by a hash
-    of their id; rows with a null ``lang`` or ``text`` teach nothing."""
+    """A model of the languages in ``lang``, from at most 400 whole texts of each, chosen by a
+    hash of their id; rows with a null ``lang`` or ``text`` teach nothing."""
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = stored(docs.where("lang is not null and text is not null").select("doc_id", "lang")
                     .withColumn("place", F.row_number().over(order)).where(F.col("place") <= TEXTS_PER_LANGUAGE), "taught")
-    rows = docs.select("doc_id", "text").join(chosen, "doc_id").toPandas().sort_values(["lang", "place"], ignore_index=True)
+    rows = (docs.select("doc_id", "text").join(chosen, "doc_id").select("lang", "place", "text")
+            .mapInArrow(_described, "lang string, place int, found binary").toPandas()
+            .sort_values(["lang", "place"], ignore_index=True))
     names = sorted(rows.lang.unique())
     if not names:
         return LanguageModel([], np.zeros((1, DIMENSIONS), np.float32), np.zeros((1, 0), np.float32))
-    firsts = rows.text.str.slice(0, PART_BYTES // 4)  # one part per text teaches; scoring reads all
-    found = np.concatenate([presence(data, offsets)[0] for _, _, data, offsets in text_slices(pa.array(firsts))])
+    found = np.stack([np.frombuffer(f, np.float32) for f in rows.found])
     landmarks = found[(rows.place <= LANDMARKS_PER_LANGUAGE).to_numpy()]
     values, vectors = np.linalg.eigh((landmarks @ landmarks.T).astype(float))
     used = values > 1e-6 * values.max()
