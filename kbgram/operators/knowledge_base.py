@@ -41,6 +41,12 @@ class CountTables:
     def stats(self) -> DataFrame:
         return counts.trigram_stats(self.trigrams, self.unigrams, self.bigrams, self.total)
 
+    def stats_of(self, keys: DataFrame) -> DataFrame:
+        """:meth:`stats` of only the trigrams that match a row of ``keys``, which has one or
+        more of the columns ``w1, w2, w3``.  The counts still cover the whole corpus."""
+        kept = self.trigrams.join(keys.distinct(), on=keys.columns, how="left_semi")
+        return counts.trigram_stats(kept, self.unigrams, self.bigrams, self.total)
+
     def context(self) -> DataFrame:
         return counts.context_counts(self.trigrams, self.unigrams, self.bigrams)
 

@@ -51,7 +51,7 @@ def accepted_records(lines: DataFrame, keep: tuple[str, ...] = ("line_id", "src_
     Repeated lines stay separate records; stop words are not removed here.
     """
     p = with_reject_reason(lines, line_col).where(F.col("reason").isNull())
-    return p.select(
+    records = p.select(
         *[F.col(c) for c in keep],
         F.get(F.col("_words"), 0).alias("w1"),
         F.get(F.col("_words"), 1).alias("w2"),
@@ -59,6 +59,9 @@ def accepted_records(lines: DataFrame, keep: tuple[str, ...] = ("line_id", "src_
         F.get(F.col("_fields"), 1).alias("year"),
         F.col("_count").alias("match_count"),
     )
+    # Always true. Joins on the words would add it to some branches of a plan only, which
+    # could then no longer share one scan and shuffle of the corpus.
+    return records.where("w1 is not null and w2 is not null and w3 is not null")
 
 
 def rejected_lines(lines: DataFrame, keep: tuple[str, ...] = ("line_id", "src_file", "line"),

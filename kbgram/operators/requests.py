@@ -48,19 +48,18 @@ def prefix_suggestions(scored: DataFrame, wanted: DataFrame, k: int = SUGGESTION
     knowledge-base order.
 
     ``scored`` holds ``w1, w2, w3, prob``; ``wanted`` the distinct
-    ``(w1, w2, partial)`` asked for.  Every knowledge-base row is expanded into the code-point prefixes of its next
-    word (up to the longest partial asked for), kept only where asked, and
+    ``(w1, w2, partial)`` asked for.  Every knowledge-base row of an asked
+    context is expanded into the code-point prefixes of its next word that
+    are as long as a partial word typed there, kept only where asked, and
     cut to the first ``k`` by knowledge-base rank.  Each request then joins
     to at most ``k`` rows on an exact key, never to a whole context.
     """
-    longest = wanted.agg(F.coalesce(F.max(F.length("partial")), F.lit(0)).alias("_maxlen"))
-    asked_contexts = wanted.select("w1", "w2").distinct()
-    candidates = scored.join(asked_contexts, on=["w1", "w2"], how="left_semi")
-    prefixes = (candidates.crossJoin(F.broadcast(longest))
+    lengths = wanted.groupBy("w1", "w2").agg(F.collect_set(F.length("partial")).alias("_lengths"))
+    prefixes = (scored.join(lengths, on=["w1", "w2"], how="inner")
                 .select("w1", "w2", "w3", "prob",
-                        F.explode(F.transform(
-                            F.sequence(F.lit(0), F.least(F.length("w3"), F.col("_maxlen"))),
-                            lambda i: F.substr(F.col("w3"), F.lit(1), i))).alias("partial")))
+                        F.explode(F.filter("_lengths", lambda n: n <= F.length("w3"))).alias("_n"))
+                .select("w1", "w2", "w3", "prob",
+                        F.substr(F.col("w3"), F.lit(1), F.col("_n")).alias("partial")))
     asked = prefixes.join(wanted.select("w1", "w2", "partial"), on=["w1", "w2", "partial"],
                           how="left_semi")
     top = top_k_per_group(asked, ["w1", "w2", "partial"], kb_order(), k, "suggestion_rank")

@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kbgram.operators import requests as req
-from kbgram.operators.knowledge_base import scored_trigrams, surviving_records
+from kbgram.operators.knowledge_base import CountTables, scored_trigrams, surviving_records
+from kbgram.operators.scoring import score
 from kbgram.sources.tables import read_table
 
 
@@ -14,11 +15,14 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "completion_requests")
 
 
+def _records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return surviving_records(read_table(spark, data_dir, "gram_lines"),
+                             read_table(spark, data_dir, "stop_words"), ())
+
+
 def corpus_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """``w1, w2, w3, prob`` of the whole corpus (the knowledge base, unranked)."""
-    recs = surviving_records(read_table(spark, data_dir, "gram_lines"),
-                             read_table(spark, data_dir, "stop_words"), ())
-    return scored_trigrams(recs)
+    return scored_trigrams(_records(spark, data_dir))
 
 
 def request_contexts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,12 +33,14 @@ def request_contexts(spark: SparkSession, data_dir: str) -> DataFrame:
 def complete_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to three next-word suggestions per request."""
     contexts = req.request_contexts(_requests(spark, data_dir))
-    return req.answer_requests(contexts, corpus_scores(spark, data_dir))
+    asked = contexts.where("w1 is not null").select("w1", "w2")
+    return req.answer_requests(contexts, score(CountTables.from_records(_records(spark, data_dir)).stats_of(asked)))
 
 
 def missed_contexts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed contexts the knowledge base cannot answer, by demand."""
-    return req.missed_contexts(_requests(spark, data_dir), corpus_scores(spark, data_dir))
+    """Typed contexts the knowledge base cannot answer, by demand (it knows those of every
+    surviving record, so none needs to be scored)."""
+    return req.missed_contexts(_requests(spark, data_dir), _records(spark, data_dir))
 
 
 def phrase_completions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -112,15 +112,14 @@ class StagedRun:
                 return None
         return self.result()
 
-    def scored(self) -> DataFrame:
-        """The written scored stage, parsed (a NaN score is the written form of null)."""
-        rows = scored_rows(stage_files.read_text_lines(self.spark, self.path("scored")), keep=())
+    def scored(self, stage: str = "scored") -> DataFrame:
+        """A written stage of scored lines, parsed (a NaN score is the written form of null)."""
+        rows = scored_rows(stage_files.read_text_lines(self.spark, self.path(stage)), keep=())
         return rows.withColumn("prob", F.when(~F.isnan("prob"), F.col("prob")))
 
     def result(self) -> DataFrame:
         """The final ordered stage, ranked as the knowledge base."""
-        kb = kb_text.read_kb_text(self.spark, self.path("kb")).drop("line_no")
-        return rank_knowledge_base(kb)
+        return rank_knowledge_base(self.scored("kb"))
 
 
 def run_staged_job(spark: SparkSession, lines: DataFrame, stop_words: DataFrame, run_dir: str,
