@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import heapq
 import os
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -26,6 +27,22 @@ CAPACITY = 4096
 GROUP_BYTES = 8 << 20
 _CACHED_WORDS = 400_000
 
+_LETTER, _PRINTED = np.zeros(256, dtype=bool), np.zeros(256, dtype=bool)
+_LETTER[65:91] = _LETTER[97:123] = _PRINTED[33:127] = True
+_MARK = _PRINTED & ~_LETTER
+_MARK_NO_QUOTE = _MARK & (np.arange(256) != ord("'"))
+
+
+def _parts(data: np.ndarray, offsets: np.ndarray, special: bool) -> Words:
+    """The words of a run of texts, letters apart from the digits and marks around them and
+    capitals equal to small letters, so that few differ.  An apostrophe stays with the
+    letters after it.  With ``special``, words stay as they are: they may hold tokens that
+    are written with marks."""
+    if special:
+        return Words(data, offsets)
+    cuts = (_LETTER[data[:-1]] & _MARK[data[1:]]) | (_MARK_NO_QUOTE[data[:-1]] & _LETTER[data[1:]])
+    return Words(data, offsets, lower=True, cuts=np.flatnonzero(cuts) + 1)
+
 
 def balance(sizes: np.ndarray, windows: int) -> tuple[np.ndarray, np.ndarray]:
     """The window of each item after multiway differencing, and each window's total."""
@@ -83,35 +100,65 @@ def pack_sizes(sizes: np.ndarray, capacity: int = CAPACITY) -> np.ndarray:
     return np.concatenate((placed, np.stack((order[over][i], start, np.diff(bounds), open_[j], offset), 1)))
 
 
+class _Encoder:
+    """Token ids of parts of words, as unsigned little-endian 32-bit numbers."""
+
+    def __init__(self, tokenizer_file: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.tokenizer, self.known = Tokenizer.from_file(tokenizer_file), {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, dtype="<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def learn(self, data: np.ndarray, text: bytes, words: Words) -> None:
+        """Encodes the words not known yet; those of plain letters together, cut where a token ends a word."""
+        if len(self.known) > _CACHED_WORDS:
+            self.known.clear()
+        hashes, first = np.unique(words.hashes, return_index=True)
+        new = np.array([h not in self.known for h in hashes.tolist()], dtype=bool)
+        hashes, starts, ends = hashes[new], words.starts[first[new]], words.ends[first[new]]
+        others = np.concatenate(([0], np.cumsum(~_LETTER[data])))
+        plain = others[starts] == others[ends]
+        spelt = [text[a:b].decode() for a, b in zip(starts[plain].tolist(), ends[plain].tolist())]
+        ids = self._ids([" ".join(spelt)])[0]
+        stops, ids = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist(), ids.tobytes()
+        self.known.update(zip(hashes[plain].tolist(), (ids[a:b] for a, b in zip([0, *stops], stops)), strict=True))
+        spelt = [text[a:b].decode() for a, b in zip(starts[~plain].tolist(), ends[~plain].tolist())]
+        self.known.update(zip(hashes[~plain].tolist(), (x.tobytes() for x in self._ids(spelt))))
+
+
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_file: str) -> _Encoder:
+    """The encoder that the tasks of one Python process share, with the words it has met."""
+    return _Encoder(tokenizer_file)
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = CAPACITY) -> DataFrame:
     """Each text's token ids (null: none) with ``end_id`` after them, cut every ``capacity``
     ids: ``doc_id``, ``start``, ``ids`` (unsigned little-endian 32-bit) and ``doc_tokens``.
 
-    For tokenizers under which white space always separates tokens and leaves none, so
-    that each distinct word needs to be encoded only once."""
+    For tokenizers that ignore case and under which white space separates tokens and leaves
+    none, as does the border between letters and other marks: each distinct part of a word
+    is encoded only once.  Tokens that end a word must be written with ``</w>``, special
+    tokens begin with ``<|``."""
 
     def run(batches):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer, known = Tokenizer.from_file(tokenizer_file), {}
+        encoder = _encoder(tokenizer_file)
         end = np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
             for row, _, data, offsets in text_slices(batch.column(1)):
-                words = Words(data, offsets)
-                if len(known) > _CACHED_WORDS:
-                    known.clear()
-                hashes, first = np.unique(words.hashes, return_index=True)
-                new = [(h, i) for h, i in zip(hashes.tolist(), first.tolist()) if h not in known]
                 text = data.tobytes()
-                encoded = tokenizer.encode_batch_fast([text[words.starts[i]:words.ends[i]].decode() for _, i in new],
-                                                      add_special_tokens=False)
-                for (h, _), e in zip(new, encoded):
-                    known[h] = np.array(e.ids, dtype="<u4").tobytes()
+                words = _parts(data, offsets, special=b"<|" in text)
+                encoder.learn(data, text, words)
                 hashes, at = words.hashes.tolist(), words.offsets.tolist()
                 columns: tuple[list, ...] = ([], [], [], [])
                 for i in range(len(at) - 1):
-                    ids = b"".join(map(known.__getitem__, hashes[at[i]:at[i + 1]])) + end
+                    ids = b"".join(map(encoder.known.__getitem__, hashes[at[i]:at[i + 1]])) + end
                     for start in range(0, len(ids), 4 * capacity):
                         for column, x in zip(columns, (row + i, start // 4, ids[start:start + 4 * capacity], len(ids) // 4)):
                             column.append(x)

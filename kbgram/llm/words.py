@@ -70,16 +70,18 @@ class Words:
 
     ``starts`` and ``ends`` are byte positions, ``offsets`` says where each text's
     words begin (one more entry than texts) and ``hashes`` are 64-bit word hashes,
-    equal for equal words (of equal ASCII-lower-cased words with ``lower``)."""
+    equal for equal words (of equal ASCII-lower-cased words with ``lower``).  Words are
+    also cut at the byte positions ``cuts``."""
 
-    def __init__(self, data: np.ndarray, text_offsets: np.ndarray, lower: bool = False):
+    def __init__(self, data: np.ndarray, text_offsets: np.ndarray, lower: bool = False, cuts: np.ndarray | None = None):
         gap = _SEPARATOR[data]
         before, after = np.ones(len(data), dtype=bool), np.ones(len(data), dtype=bool)
         before[1:] = gap[:-1]
         after[:-1] = gap[1:]
         inner = text_offsets[(text_offsets > 0) & (text_offsets < len(data))]
-        before[inner] = True
-        after[inner - 1] = True
+        for at in (inner, cuts if cuts is not None else inner):
+            before[at] = True
+            after[at - 1] = True
         self.starts = np.flatnonzero(~gap & before)
         self.ends = np.flatnonzero(~gap & after) + 1
         self.offsets = np.searchsorted(self.starts, text_offsets)

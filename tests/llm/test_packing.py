@@ -35,5 +35,17 @@ def test_tokens_come_back(spark):
     assert (rows.offset == (sequences.length.cumsum() - rows.length).loc[rows.index]).all()
 
 
+def test_ids_of_odd_marks_equal_the_library(spark):
+    from tokenizers import Tokenizer
+    signs = [*"aAsSTtdLl''..,(09<|>$ ", "é", "Σ", "İ", "\u0307", "\u0338", "=", "中", "²", "'LL", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    rng = np.random.default_rng(4)
+    texts = ["".join(rng.choice(signs, n)) for n in rng.integers(0, 15, 3000)]
+    texts += [text.replace("<|", "<") for text in texts]
+    rows = pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), FILE, 2).toPandas()
+    mine = rows.sort_values(["doc_id", "start"]).groupby("doc_id").ids.agg(b"".join)
+    for ids, encoded in zip(mine, Tokenizer.from_file(FILE).encode_batch(texts, add_special_tokens=False), strict=True):
+        assert np.frombuffer(ids, dtype="<u4").tolist() == [*encoded.ids, 2]
+
+
 def test_empty_table(spark):
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string"), FILE, 2).count() == 0
