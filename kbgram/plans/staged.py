@@ -102,8 +102,8 @@ class StagedRun:
                 counts.suffix_counts(trigram_table(), counts.unigram_counts(trigram_table()),
                                      counts.bigram_counts(trigram_table()),
                                      stage_files.read_total(spark, self.path("total"))), p)),
-            ("scored", lambda p: kb_text.kb_lines(score_stages(
-                *stage_files.read_stage_folders(spark, self.path("context"), self.path("suffix"))))
+            ("scored", lambda p: kb_text.kb_lines(score_stages(stage_files.stage_rows(
+                stage_files.read_text_lines(spark, self.path("context"), self.path("suffix")))))
              .write.text(p)),
             ("kb", lambda p: kb_text.write_kb_text(sort_scored_rows(self.scored(), materialize=False), p)),
         ]

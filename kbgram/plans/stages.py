@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kbgram.operators.ranking import rank_within_groups
 from kbgram.operators.stage_join import orphans, score_stages
 from kbgram.sources.scored_files import scored_rejects, scored_rows
-from kbgram.sources.stage_files import context_rows, stage_rejects, suffix_rows
+from kbgram.sources.stage_files import context_rows, stage_rejects, stage_rows, suffix_rows
 from kbgram.sources.tables import read_table
 
 HEBREW_LOCALE = "he"
@@ -31,19 +31,14 @@ def stage_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_rejects(read_table(spark, data_dir, "stage_lines"))
 
 
-def _stage_sides(spark: SparkSession, data_dir: str):
-    lines = read_table(spark, data_dir, "stage_lines")
-    return context_rows(lines, keep=()), suffix_rows(lines, keep=())
-
-
 def score_stage_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The interpolated score of every trigram with one value set on each side."""
-    return score_stages(*_stage_sides(spark, data_dir))
+    return score_stages(stage_rows(read_table(spark, data_dir, "stage_lines")))
 
 
 def stage_join_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trigrams of the stage lines that cannot be scored, with the issue."""
-    return orphans(*_stage_sides(spark, data_dir))
+    return orphans(stage_rows(read_table(spark, data_dir, "stage_lines")))
 
 
 def load_scored_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,6 +65,13 @@ def suffix_rows(lines: DataFrame, keep=("line_id",)) -> DataFrame:
     return _typed(parse_stage_lines(lines), 4, SUFFIX_VALUES, keep)
 
 
+def stage_rows(lines: DataFrame) -> DataFrame:
+    """Valid stage lines of both kinds: ``w1, w2, w3, values``, three values in a context
+    line and four in a suffix line."""
+    ok = parse_stage_lines(lines).where(F.col("reason").isNull())
+    return ok.select(*[F.get(F.col("_w"), i).alias(f"w{i + 1}") for i in range(3)], F.col("_v").alias("values"))
+
+
 def stage_rejects(lines: DataFrame, keep=("line_id", "folder", "line")) -> DataFrame:
     """Stage lines that are neither context nor suffix lines, with ``reason``."""
     return parse_stage_lines(lines).where(F.col("reason").isNotNull()).select(*keep, "reason")

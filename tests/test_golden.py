@@ -8,7 +8,7 @@ import pytest
 from kbgram.operators.knowledge_base import CountTables, knowledge_base, surviving_records
 from kbgram.operators.parse import accepted_records, rejected_lines
 from kbgram.operators.stage_join import orphans, score_stages
-from kbgram.sources.stage_files import context_rows, stage_rejects, suffix_rows
+from kbgram.sources.stage_files import context_rows, stage_rejects, stage_rows, suffix_rows
 from kbgram.sources.tables import GRAM_LINES, STOP_WORDS
 
 T = "\t"
@@ -137,9 +137,9 @@ def test_stage_files(spark):
     assert ctx.count() == 4 and suf.count() == 2
     reasons = {r.line_id: r.reason for r in stage_rejects(df).collect()}
     assert reasons == {4: "bad_value_count", 5: "no_tab", 6: "bad_number", 7: "not_three_words"}
-    scored = score_stages(ctx, suf).collect()
+    scored = score_stages(stage_rows(df)).collect()
     assert [(r.w1, r.w2, r.w3) for r in scored] == [("red", "fox", "runs")]
     assert scored[0].prob == pytest.approx(0.567076843, abs=5e-10)
-    issues = {(r.w1, r.w2, r.w3): r.issue for r in orphans(ctx, suf).collect()}
+    issues = {(r.w1, r.w2, r.w3): r.issue for r in orphans(stage_rows(df)).collect()}
     assert issues == {("old", "fox", "runs"): "context_only", ("go", "go", "go"): "suffix_only",
                       ("x", "y", "z"): "context_only"}

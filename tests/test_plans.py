@@ -50,3 +50,11 @@ def test_stop_words_never_shuffle_the_corpus(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert text.count("BroadcastHashJoin") >= 3
     assert "SortMergeJoin" not in text
+
+
+@pytest.mark.parametrize("job", [stages.score_stage_files, stages.stage_join_orphans], ids=lambda f: f.__name__)
+def test_stage_lines_are_read_once_and_not_joined(spark, job):
+    text = plan_text(job(spark, data_dir("sf0.01")))
+    assert len(re.findall(r"^\(\d+\) Scan parquet", text, re.M)) == 1
+    assert "Join" not in text
+    assert "SortAggregate" not in text
