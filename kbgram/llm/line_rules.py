@@ -60,10 +60,10 @@ def normalised_lines(text) -> F.Column:
     return F.transform(worded, lambda line: F.struct(F.xxhash64(line).alias("h"), F.length(line).alias("chars")))
 
 
-def boilerplate_lines(docs: DataFrame, host: str = "source", least: int = 20, share: float = 0.01) -> DataFrame:
-    """The lines that more than ``least`` distinct documents of their host hold, and more
-    than that ``share`` of its documents: one row per document and line, with ``doc_id``,
-    ``h``, its ``chars`` there in all and the document's ``all_chars``."""
+def boilerplate_lines(docs: DataFrame, host: str = "source", least: int = 20) -> DataFrame:
+    """The lines that more than ``least`` distinct documents of their host hold, however
+    large it is: one row per document and line, with ``doc_id``, ``h``, its ``chars`` there
+    in all and the document's ``all_chars``."""
     lines = normalised_lines(F.col("text"))
     hashes = F.array_sort(F.array_distinct(F.transform("lines", lambda x: x["h"])))
     held = stored(
@@ -74,19 +74,16 @@ def boilerplate_lines(docs: DataFrame, host: str = "source", least: int = 20, sh
                 F.get("hashes", F.lit(1)).alias("next"), F.inline("lines")), "lines")
     other = F.when(F.col("low") == F.col("h"), F.coalesce("next", F.lit(0))).otherwise(F.col("low"))
     spread = held.select("host", "h", other.alias("other")).distinct().groupBy("host", "h").agg(F.count("*").alias("n"))
-    hosts = docs.groupBy(F.col(host).alias("host")).agg(F.count("*").alias("n_docs"))
-    over = (spread.where(F.col("n") > least).join(hosts, spread["host"].eqNullSafe(hosts["host"]))
-            .where(F.col("n") > share * F.col("n_docs")).select(spread["host"].alias("over_host"), F.col("h").alias("over_h")))
+    over = spread.where(F.col("n") > least).select(F.col("host").alias("over_host"), F.col("h").alias("over_h"))
     return (held.join(over, (F.col("h") == F.col("over_h")) & F.col("host").eqNullSafe(F.col("over_host")))
             .groupBy("doc_id", "h").agg(F.sum("chars").alias("chars"), F.first("all_chars").alias("all_chars")))
 
 
-def judge_documents(docs: DataFrame, host: str = "source", least: int = 20, share: float = 0.01,
-                    keep_share: float = 0.3) -> DataFrame:
+def judge_documents(docs: DataFrame, host: str = "source", least: int = 20, keep_share: float = 0.3) -> DataFrame:
     """:func:`text_statistics`, the share of each text in boilerplate lines
     (``boilerplate``), their hashes (``lines``) and ``kept``: neither ``base_failed`` nor
     left with less than ``keep_share`` of its text.  One row per row of ``docs``."""
-    lost = boilerplate_lines(docs, host, least, share).groupBy("doc_id").agg(
+    lost = boilerplate_lines(docs, host, least).groupBy("doc_id").agg(
         (F.sum("chars") / F.first("all_chars")).alias("boilerplate"), F.collect_list("h").alias("lines"))
     return (text_statistics(docs).join(lost, "doc_id", "left")
             .withColumn("boilerplate", F.coalesce("boilerplate", F.lit(0.0)))

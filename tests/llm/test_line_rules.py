@@ -36,3 +36,11 @@ def test_boilerplate_goes_and_copies_stay(spark):
     clean = {r.doc_id: r.text for r in apply_rules(docs).collect()}
     assert clean == {i: t.replace(notice + "\n", "") for i, t in enumerate(texts) if i < 81}
     assert judge_documents(docs.limit(0)).count() == 0
+
+
+def test_limit_does_not_grow_with_the_host(spark):
+    rng = random.Random(6)
+    own = lambda: " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(60))
+    texts = [own() + "\nshared notice" * (i < 25) for i in range(3000)]
+    docs = spark.createDataFrame([(i, t, "host") for i, t in enumerate(texts)], "doc_id int, text string, source string")
+    assert {r.doc_id for r in judge_documents(docs).where("boilerplate > 0").collect()} == set(range(25))
