@@ -4,8 +4,8 @@ Menus, notices and other boilerplate recur across the documents of one host.  Li
 hashed after normalising case, spacing and digits, the distinct documents holding each are
 counted per host, and lines over the limit are taken out; a document left with too little
 of its text is rejected.  Copies of a document must not make its own lines look like
-boilerplate, so documents count as distinct only if they differ in another line too: in
-the smallest hash among their other lines.
+boilerplate, so documents count as distinct only if they also differ in the lines that few
+documents hold.
 
 Everything here is DataFrame expressions.
 """
@@ -64,19 +64,32 @@ def boilerplate_lines(docs: DataFrame, host: str = "source", least: int = 20) ->
     """The lines that more than ``least`` distinct documents of their host hold, however
     large it is: one row per document and line, with ``doc_id``, ``h``, its ``chars`` there
     in all and the document's ``all_chars``."""
-    lines = normalised_lines(F.col("text"))
-    hashes = F.array_sort(F.array_distinct(F.transform("lines", lambda x: x["h"])))
+    placed = F.transform("lines", lambda x, i: F.struct(x["h"].alias("h"), x["chars"].alias("chars"), i.alias("i")))
+    firsts = F.filter(placed, lambda x, i: ~x["h"].eqNullSafe(F.get("lines", i - 1)["h"]))
+    times = lambda x, k: F.coalesce(F.get("firsts", k + 1)["i"], F.size("lines")) - x["i"]
+    combined = lambda lines: F.aggregate(lines, F.lit(0).cast("long"), lambda a, x: a.bitwiseXOR(x["h"]))
     held = stored(
-        docs.select("doc_id", F.col(host).alias("host"), lines.alias("lines"))
-        .select("doc_id", "host", hashes.alias("hashes"), F.col("lines"),
-                F.aggregate("lines", F.lit(0).cast("long"), lambda n, x: n + x["chars"]).alias("all_chars"))
-        .select("doc_id", "host", "all_chars", F.get("hashes", F.lit(0)).alias("low"),
-                F.get("hashes", F.lit(1)).alias("next"), F.inline("lines")), "lines")
-    other = F.when(F.col("low") == F.col("h"), F.coalesce("next", F.lit(0))).otherwise(F.col("low"))
-    spread = held.select("host", "h", other.alias("other")).distinct().groupBy("host", "h").agg(F.count("*").alias("n"))
-    over = spread.where(F.col("n") > least).select(F.col("host").alias("over_host"), F.col("h").alias("over_h"))
-    return (held.join(over, (F.col("h") == F.col("over_h")) & F.col("host").eqNullSafe(F.col("over_host")))
-            .groupBy("doc_id", "h").agg(F.sum("chars").alias("chars"), F.first("all_chars").alias("all_chars")))
+        docs.select("doc_id", F.col(host).alias("host"), F.array_sort(normalised_lines(F.col("text"))).alias("lines"))
+        .withColumn("firsts", firsts)
+        .select("doc_id", "host", F.aggregate("lines", F.lit(0).cast("long"), lambda n, x: n + x["chars"]).alias("all_chars"),
+                F.size("firsts").alias("n_lines"), combined("firsts").alias("all_lines"),
+                F.inline(F.transform("firsts", lambda x, k: F.struct(x["h"].alias("h"), (x["chars"] * times(x, k)).alias("chars"))))),
+        "lines")
+    many = (held.groupBy(F.col("host").alias("many_host"), F.col("h").alias("many_h")).agg(F.count("*").alias("n"))
+            .where(F.col("n") > least))
+    # What tells a document from others is all its lines under the limit, or else its rarest line.
+    rest = F.when(F.col("n_lines") == F.size("lines"), F.array_min("lines")["h"]).otherwise(
+        F.col("all_lines").bitwiseXOR(combined("lines")))
+    shared = stored(
+        held.join(many, (F.col("h") == F.col("many_h")) & F.col("host").eqNullSafe(F.col("many_host")))
+        .groupBy("doc_id").agg(*[F.first(c).alias(c) for c in ("host", "all_chars", "n_lines", "all_lines")],
+                               F.collect_set(F.struct("n", "h", "chars")).alias("lines"))
+        .select("doc_id", "host", "all_chars", rest.alias("rest"), "lines"), "shared-lines")
+    over = (shared.select("host", "rest", F.explode("lines.h").alias("h")).distinct().groupBy("host", "h").agg(F.count("*").alias("n"))
+            .where(F.col("n") > least).select(F.col("host").alias("over_host"), F.col("h").alias("over_h")))
+    return (shared.select("doc_id", "host", "all_chars", F.inline("lines"))
+            .join(over, (F.col("h") == F.col("over_h")) & F.col("host").eqNullSafe(F.col("over_host")))
+            .select("doc_id", "h", "chars", "all_chars"))
 
 
 def judge_documents(docs: DataFrame, host: str = "source", least: int = 20, keep_share: float = 0.3) -> DataFrame:

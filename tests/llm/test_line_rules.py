@@ -44,3 +44,15 @@ def test_limit_does_not_grow_with_the_host(spark):
     texts = [own() + "\nshared notice" * (i < 25) for i in range(3000)]
     docs = spark.createDataFrame([(i, t, "host") for i, t in enumerate(texts)], "doc_id int, text string, source string")
     assert {r.doc_id for r in judge_documents(docs).where("boilerplate > 0").collect()} == set(range(25))
+
+
+def test_every_shared_line_is_found(spark):
+    rng = random.Random(7)
+    own = lambda n: " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(n))
+    rows = []
+    for host in range(8):
+        menu, page = [own(2) for _ in range(10 + host)], own(80)
+        rows += [("\n".join([*menu, own(80)]), f"host{host}") for _ in range(100)] + [("\n".join([*menu, page]), f"host{host}")] * 40
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id int, text string, source string")
+    found = {r.doc_id: len(r.lines or []) for r in judge_documents(docs).collect()}
+    assert found == {i: 10 + i // 140 for i in range(len(rows))}
