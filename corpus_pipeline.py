@@ -8,14 +8,13 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kbgram.llm.components import stored
 from kbgram.llm.line_rules import apply_rules
 from kbgram.llm.minhash import near_duplicates
 from kbgram.llm.packing import pack_documents
 from kbgram.llm.passages import without_passages
-from kbgram.llm.quality import fit_quality, score_quality
+from kbgram.llm.quality import drop_low_scores, fit_quality
 from kbgram.llm.queries import QUALITY_CUTOFF, held_out
 from kbgram.llm.windows import near_duplicate_passages
 
@@ -23,8 +22,7 @@ from kbgram.llm.windows import near_duplicate_passages
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose quality score reaches the cutoff."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~held_out())
-    good = score_quality(docs, fit_quality(docs, labels)).where(F.col("score") >= QUALITY_CUTOFF)
-    return docs.join(good.select("doc_id"), "doc_id", "left_semi")
+    return drop_low_scores(docs, fit_quality(docs, labels), QUALITY_CUTOFF)
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,8 +31,10 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of near copies."""
-    return docs.join(near_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    """The first document of each group of near copies, once, and every row without an id."""
+    kept = near_duplicates(docs).where("kept and doc_id is not null").select("doc_id")
+    return (docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+            .unionByName(docs.where("doc_id is null")))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

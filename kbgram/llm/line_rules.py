@@ -21,13 +21,12 @@ WORD = r"[^\x20\x09-\x0D]+"
 GAP = r"[\x20\x09-\x0D]+"
 
 
-def text_statistics(docs: DataFrame) -> DataFrame:
+def text_statistics(docs: DataFrame, *carried: str) -> DataFrame:
     """Word statistics of every whole text (null: no words): ``n_words``, ``word_chars``
     (characters in words), ``n_symbols`` (characters of ``#*$%&|<>``), ``n_dup_lines``
     (lines with a word that equal an earlier line), ``n_repeat_words`` (words inside any
     three-word run that occurs twice or more) and ``base_failed`` (fewer than 50 words,
-    or more than half of them repeated).
-
+or more than half of them repeated).  The columns ``carried`` are passed on.
     The result is stored: a filter on it would otherwise be planned below these steps and
     split the text again for every word."""
     text = F.coalesce("text", F.lit(""))
@@ -38,14 +37,14 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     twice = F.filter("placed", lambda x, k: (x["h"].eqNullSafe(F.get("placed", k - 1)["h"]))
                      | (x["h"].eqNullSafe(F.get("placed", k + 1)["h"])))
     covered = F.flatten(F.array(*[F.transform("twice", lambda x: x["i"] + k) for k in range(3)]))
-    counted = (docs.select("doc_id", F.regexp_extract_all(text, F.lit(WORD), F.lit(0)).alias("words"),
+    counted = (docs.select("doc_id", *carried, F.regexp_extract_all(text, F.lit(WORD), F.lit(0)).alias("words"),
                            F.length(F.regexp_replace(text, "[^#*$%&|<>]+", "")).alias("n_symbols"), worded.alias("lines"))
                .withColumns({"n": F.size("words"), "word_chars": F.length(F.array_join("words", "")),
                              "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines"))})
                .withColumn("runs", F.when(F.col("n") >= 3, runs).otherwise(F.array().cast("array<bigint>")))
                .withColumn("placed", F.when(F.size(F.array_distinct("runs")) < F.size("runs"), placed))
                .withColumn("twice", twice)
-               .select("doc_id", F.col("n").cast("long").alias("n_words"),
+               .select("doc_id", *carried, F.col("n").cast("long").alias("n_words"),
                        *[F.col(c).cast("long") for c in ("word_chars", "n_symbols", "n_dup_lines")],
                        F.coalesce(F.size(F.array_distinct(covered)), F.lit(0)).cast("long").alias("n_repeat_words"))
                .withColumn("n_repeat_words", F.greatest("n_repeat_words", F.lit(0)))
@@ -60,18 +59,24 @@ def normalised_lines(text) -> F.Column:
     return F.transform(worded, lambda line: F.struct(F.xxhash64(line).alias("h"), F.length(line).alias("chars")))
 
 
+def text_key(host: str) -> F.Column:
+    """Equal for equal texts of one host, whatever their ids: the rules judge them alike."""
+    parts = (F.coalesce("text", F.lit("")), F.col(host))
+    return F.struct(F.xxhash64(*parts).alias("a"), F.xxhash64(F.lit(1), *parts).alias("b"))
+
+
 def boilerplate_lines(docs: DataFrame, host: str = "source", least: int = 20) -> DataFrame:
     """The lines that more than ``least`` distinct documents of their host hold, however
-    large it is: one row per document and line, with ``doc_id``, ``h``, its ``chars`` there
+    large it is: one row per distinct text and line, with its :func:`text_key`, ``h``, its ``chars`` there
     in all and the document's ``all_chars``."""
     placed = F.transform("lines", lambda x, i: F.struct(x["h"].alias("h"), x["chars"].alias("chars"), i.alias("i")))
     firsts = F.filter(placed, lambda x, i: ~x["h"].eqNullSafe(F.get("lines", i - 1)["h"]))
     times = lambda x, k: F.coalesce(F.get("firsts", k + 1)["i"], F.size("lines")) - x["i"]
     combined = lambda lines: F.aggregate(lines, F.lit(0).cast("long"), lambda a, x: a.bitwiseXOR(x["h"]))
     held = stored(
-        docs.select("doc_id", F.col(host).alias("host"), F.array_sort(normalised_lines(F.col("text"))).alias("lines"))
+        docs.select(text_key(host).alias("text_key"), F.col(host).alias("host"), F.array_sort(normalised_lines(F.col("text"))).alias("lines"))
         .withColumn("firsts", firsts)
-        .select("doc_id", "host", F.aggregate("lines", F.lit(0).cast("long"), lambda n, x: n + x["chars"]).alias("all_chars"),
+        .select("text_key", "host", F.aggregate("lines", F.lit(0).cast("long"), lambda n, x: n + x["chars"]).alias("all_chars"),
                 F.size("firsts").alias("n_lines"), combined("firsts").alias("all_lines"),
                 F.inline(F.transform("firsts", lambda x, k: F.struct(x["h"].alias("h"), (x["chars"] * times(x, k)).alias("chars"))))),
         "lines")
@@ -82,32 +87,39 @@ def boilerplate_lines(docs: DataFrame, host: str = "source", least: int = 20) ->
         F.col("all_lines").bitwiseXOR(combined("lines")))
     shared = stored(
         held.join(many, (F.col("h") == F.col("many_h")) & F.col("host").eqNullSafe(F.col("many_host")))
-        .groupBy("doc_id").agg(*[F.first(c).alias(c) for c in ("host", "all_chars", "n_lines", "all_lines")],
+        .groupBy("text_key").agg(*[F.first(c).alias(c) for c in ("host", "all_chars", "n_lines", "all_lines")],
                                F.collect_set(F.struct("n", "h", "chars")).alias("lines"))
-        .select("doc_id", "host", "all_chars", rest.alias("rest"), "lines"), "shared-lines")
+        .select("text_key", "host", "all_chars", rest.alias("rest"), "lines"), "shared-lines")
     over = (shared.select("host", "rest", F.explode("lines.h").alias("h")).distinct().groupBy("host", "h").agg(F.count("*").alias("n"))
             .where(F.col("n") > least).select(F.col("host").alias("over_host"), F.col("h").alias("over_h")))
-    return (shared.select("doc_id", "host", "all_chars", F.inline("lines"))
+    return (shared.select("text_key", "host", "all_chars", F.inline("lines"))
             .join(over, (F.col("h") == F.col("over_h")) & F.col("host").eqNullSafe(F.col("over_host")))
-            .select("doc_id", "h", "chars", "all_chars"))
+            .select("text_key", "h", "chars", "all_chars"))
 
 
-def judge_documents(docs: DataFrame, host: str = "source", least: int = 20, keep_share: float = 0.3) -> DataFrame:
-    """:func:`text_statistics`, the share of each text in boilerplate lines
-    (``boilerplate``), their hashes (``lines``) and ``kept``: neither ``base_failed`` nor
-    left with less than ``keep_share`` of its text.  One row per row of ``docs``."""
-    lost = boilerplate_lines(docs, host, least).groupBy("doc_id").agg(
-        (F.sum("chars") / F.first("all_chars")).alias("boilerplate"), F.collect_list("h").alias("lines"))
-    return (text_statistics(docs).join(lost, "doc_id", "left")
+def _judged(docs: DataFrame, host: str = "source", least: int = 20, keep_share: float = 0.3) -> DataFrame:
+    lost = stored(boilerplate_lines(docs, host, least).groupBy("text_key").agg(
+        (F.sum("chars") / F.first("all_chars")).alias("boilerplate"), F.collect_list("h").alias("lines")), "boilerplate")
+    return (text_statistics(docs.withColumn("text_key", text_key(host)), "text_key").join(lost, "text_key", "left")
             .withColumn("boilerplate", F.coalesce("boilerplate", F.lit(0.0)))
             .withColumn("kept", ~F.col("base_failed") & (F.col("boilerplate") <= 1 - keep_share)))
 
 
-def apply_rules(docs: DataFrame, **limits) -> DataFrame:
-    """The rows of ``docs`` (unique ``doc_id``) that :func:`judge_documents` keeps, with the
-    boilerplate lines taken out of ``text``."""
-    kept = judge_documents(docs, **limits).where("kept").select("doc_id", F.col("lines").alias("_lines"))
+def judge_documents(docs: DataFrame, **limits) -> DataFrame:
+    """:func:`text_statistics`, the share of each text in boilerplate lines
+    (``boilerplate``), their hashes (``lines``) and ``kept``: neither ``base_failed`` nor
+    left with less than ``keep_share`` (0.3) of its text.  One row per row of ``docs``; ids
+    may repeat or be null.  ``limits`` are ``keep_share`` and those of :func:`boilerplate_lines`."""
+    return _judged(docs, **limits).drop("text_key")
+
+
+def apply_rules(docs: DataFrame, host: str = "source", **limits) -> DataFrame:
+    """The rows of ``docs`` that :func:`judge_documents` keeps, with the boilerplate lines
+    taken out of ``text``."""
+    kept = stored(_judged(docs, host, **limits).where("kept").select(F.col("text_key").alias("_key"), F.col("lines").alias("_lines"))
+                  .dropDuplicates(["_key"]), "kept-texts")
     line_hash = lambda line: F.get(normalised_lines(line), F.lit(0))["h"]
     clean = F.filter(F.split("text", "\n"), lambda line: ~F.coalesce(F.array_contains("_lines", line_hash(line)), F.lit(False)))
     text = F.when(F.col("_lines").isNull(), F.col("text")).otherwise(F.array_join(clean, "\n"))
-    return docs.join(kept, "doc_id").select(*[text.alias(c) if c == "text" else docs[c] for c in docs.columns])
+    return (docs.withColumn("_key", text_key(host)).join(kept, "_key")
+            .select(*[text.alias(c) if c == "text" else F.col(c) for c in docs.columns]))

@@ -197,7 +197,10 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity:
     ids before it), ``length``, ``ids`` (unsigned little-endian 32-bit), ``doc_tokens``,
     ``sequence_id`` and ``offset`` (the piece's place there, without gaps)."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    part = F.pmod(F.xxhash64("doc_id", "start"), F.lit(-(-size // GROUP_BYTES) or 1))
+    groups = -(-size // GROUP_BYTES) or 1
+    # Rows without an id have groups of their own: pandas rounds large ids beside nulls.
+    part = F.when(F.col("doc_id").isNull(), groups + F.pmod(F.xxhash64("ids"), F.lit(groups))).otherwise(
+        F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)))
     return (token_pieces(docs, tokenizer_file, end_id, capacity).withColumn("part", part).groupBy("part")
             .applyInPandas(_arrange(capacity), "doc_id long, start long, length long, ids binary, doc_tokens long, "
                                                "sequence_id long, offset long"))

@@ -141,3 +141,17 @@ def score_quality(docs: DataFrame, model: FactorisationMachine) -> DataFrame:
                                                  names=["doc_id", "score"])
 
     return docs.select(F.col("doc_id").cast("long"), *_inputs(docs)).mapInArrow(run, "doc_id long, score double")
+
+
+def drop_low_scores(docs: DataFrame, model: FactorisationMachine, cutoff: float) -> DataFrame:
+    """The rows of ``docs`` that :func:`score_quality` gives ``cutoff`` or more; ids may repeat or be null."""
+    shared, columns = docs.sparkSession.sparkContext.broadcast(model), docs.columns
+
+    def run(batches):
+        for batch in batches:
+            scores = [shared.value.score(*features) for _, _, *features in
+                      _features(batch.column("text"), batch.column("_n_chars").to_numpy())]
+            if scores:
+                yield batch.select(columns).filter(pa.array(np.concatenate(scores) >= cutoff))
+
+    return docs.withColumn("_n_chars", _inputs(docs)[1]).mapInArrow(run, docs.schema)

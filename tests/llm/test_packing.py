@@ -49,3 +49,9 @@ def test_ids_of_odd_marks_equal_the_library(spark):
 
 def test_empty_table(spark):
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string"), FILE, 2).count() == 0
+
+
+def test_large_ids_beside_rows_without_one(spark):
+    ids = [None, None, 2 ** 53 + 1, 2 ** 60 + 1]
+    rows = pack_documents(spark.createDataFrame([(i, "a b") for i in ids], "doc_id long, text string"), FILE, 2).collect()
+    assert sorted((r.doc_id for r in rows), key=lambda i: i or 0) == ids
