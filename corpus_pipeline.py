@@ -31,8 +31,9 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of near copies, once, and every row without an id."""
-    kept = near_duplicates(docs).where("kept and doc_id is not null").select("doc_id")
+    """The first document of each group of near copies (80 % of their five-word shingles),
+    once, and every row without an id."""
+    kept = near_duplicates(docs, size=5).where("kept and doc_id is not null").select("doc_id")
     return (docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
             .unionByName(docs.where("doc_id is null")))
 

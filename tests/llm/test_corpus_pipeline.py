@@ -17,3 +17,13 @@ def test_repeated_rows_and_rows_without_an_id(spark, tmp_path):
         counts.append(docs.count())
     assert counts == [34, 34, 32, 32, 32]
     assert sorted(r.doc_id for r in docs.where("doc_id is not null").collect()) == list(range(30))
+
+
+def test_near_copies_share_five_word_shingles(spark):
+    rng = random.Random(9)
+    words = [f"w{rng.randrange(10 ** 6)}" for _ in range(204)]
+    edited = lambda n: " ".join("changed" + w if i % 40 == 20 and i < 40 * n else w for i, w in enumerate(words))
+    # Of 200 shingles, 20 and 25 differ: similarities of 0.82 and 0.78.
+    for n, kept in ((4, [0]), (5, [0, 1])):
+        docs = spark.createDataFrame([(0, " ".join(words)), (1, edited(n))], "doc_id long, text string")
+        assert sorted(r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()) == kept
