@@ -8,14 +8,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kbgram.llm.embeddings import similar_vectors
+from kbgram.llm.fill_in_middle import fill_in_middle, original_text
 from kbgram.llm.language import fit_languages, identify_languages
 from kbgram.llm.line_rules import judge_documents
 from kbgram.llm.minhash import near_duplicates
 from kbgram.llm.packing import pack_documents
+from kbgram.llm.pitman_yor import fit_language_model, score_texts
 from kbgram.llm.quality import fit_quality, score_quality
 from kbgram.llm.sentencepieces import encode_texts
 from kbgram.llm.suffixes import repeated_passages
 from kbgram.llm.urls import judge_urls
+from kbgram.llm.whitening import whiten
 from kbgram.llm.windows import near_duplicate_passages
 
 QUALITY_CUTOFF = 0.3
@@ -87,3 +90,25 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's piece ids, and whether they decode to its text."""
     file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return encode_texts(_table(spark, data_dir, "documents"), file).select("doc_id", "ids", "text_restored")
+
+
+def document_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability, by a model of six in seven of them."""
+    docs = _table(spark, data_dir, "documents")
+    apart = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    model = fit_language_model(docs.where(~apart))
+    return score_texts(docs, model).select(
+        "doc_id", apart.alias("held_out"), "n_tokens", "n_known", F.lit(model.restaurants.n_tokens).cast("long").alias("train_tokens"),
+        "base_score", "score")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's place along the four leading components, scaled to unit variance."""
+    return whiten(_table(spark, data_dir, "embeddings"))
+
+
+def documents_to_fill_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checksums of every document with its middle moved to the end, and of the text rebuilt from that."""
+    return (fill_in_middle(_table(spark, data_dir, "documents"))
+            .select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                    F.sha2(original_text(F.col("output"), F.col("form")), 256).alias("restored_sha256")))
