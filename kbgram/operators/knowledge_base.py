@@ -43,8 +43,11 @@ class CountTables:
 
     def stats_of(self, keys: DataFrame) -> DataFrame:
         """:meth:`stats` of only the trigrams that match a row of ``keys``, which has one or
-        more of the columns ``w1, w2, w3``.  The counts still cover the whole corpus."""
-        kept = self.trigrams.join(keys.distinct(), on=keys.columns, how="left_semi")
+        more of the columns ``w1, w2, w3``.  The counts still cover the whole corpus.
+
+        The keys are distinct, so an inner join keeps the same rows as a semi join.  Spark would
+        push the latter below the trigram aggregation, which the counts could then not share."""
+        kept = self.trigrams.join(keys.distinct(), on=keys.columns, how="inner")
         return counts.trigram_stats(kept, self.unigrams, self.bigrams, self.total)
 
     def context(self) -> DataFrame:

@@ -14,11 +14,11 @@
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from kbgram.session import checkpoint_root
 
 DISTINCT_RSD = 0.004
 PERCENTILES = (0.5, 0.9, 0.99, 0.999)
@@ -41,23 +41,21 @@ def approx_percentiles(trigrams: DataFrame) -> DataFrame:
 
 def _misra_gries(k: int):
     def run(batches):
-        counters = pd.Series(dtype="float64")
+        counters, total = None, 0.0
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            pdf = batch.to_pandas()
-            weights = pdf.groupby(["w1", "w2"], sort=False)["match_count"].sum()
-            weights.index = weights.index.map(lambda t: t[0] + "\u0000" + t[1])
-            counters = counters.add(weights.astype("float64"), fill_value=0.0)
+            weights = batch.to_pandas().groupby(["w1", "w2"], sort=False)["match_count"].sum()
+            total += float(weights.sum())
+            counters = weights if counters is None else counters.add(weights, fill_value=0.0)
             if len(counters) > k:
                 cut = np.partition(counters.to_numpy(), len(counters) - k - 1)[len(counters) - k - 1]
                 counters = counters - cut
                 counters = counters[counters > 0]
-        if len(counters):
-            keys = counters.index.to_series().str.split("\u0000", n=1, expand=True, regex=False)
+        if counters is not None:
+            w1, w2 = ([*counters.index.get_level_values(i), None] for i in (0, 1))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys[0].to_numpy(), pa.string()), pa.array(keys[1].to_numpy(), pa.string()),
-                 pa.array(counters.to_numpy(), pa.float64())],
+                [pa.array(w1, pa.string()), pa.array(w2, pa.string()), pa.array([*counters, total], pa.float64())],
                 names=["w1", "w2", "est_weight"])
 
     return run
@@ -69,16 +67,19 @@ def heavy_contexts(records: DataFrame, share: float = 0.001, counters: int = 400
     Every context with weight >= ``share * M`` is listed; none below
     ``share * M / 2`` is; estimates are within ``M / (counters + 1)``.
     The output threshold sits at ``0.75 * share * M``, between the two bounds,
-    which needs ``M / (counters + 1) <= share * M / 4``.
+    which needs ``M / (counters + 1) <= share * M / 4``.  The bounds hold for
+    counts that are not negative; each negative one widens them by its size.
+
+    One pass over the records: the summaries, with each task's total as a row without
+    words, are stored in ``spark.checkpoint.dir`` when this is called.
     """
     if counters + 1 < 4.0 / share:
         raise ValueError("too few counters for the requested share")
-    schema = T.StructType([T.StructField("w1", T.StringType()), T.StructField("w2", T.StringType()),
-                           T.StructField("est_weight", T.DoubleType())])
     recs = records.select("w1", "w2", F.col("match_count").cast("double").alias("match_count"))
-    summaries = recs.mapInArrow(_misra_gries(counters), schema)
-    merged = summaries.groupBy("w1", "w2").agg(F.sum("est_weight").alias("est_weight"))
-    total = records.agg(F.coalesce(F.sum("match_count"), F.lit(0)).cast("double").alias("_m"))
-    return (merged.crossJoin(F.broadcast(total))
+    checkpoint_root(records.sparkSession)
+    merged = (recs.mapInArrow(_misra_gries(counters), "w1 string, w2 string, est_weight double")
+              .groupBy("w1", "w2").agg(F.sum("est_weight").alias("est_weight")).checkpoint(eager=True))
+    total = merged.where("w1 is null").select(F.col("est_weight").alias("_m"))
+    return (merged.where("w1 is not null").crossJoin(F.broadcast(total))
             .where(F.col("est_weight") >= 0.75 * share * F.col("_m"))
             .select("w1", "w2", "est_weight"))

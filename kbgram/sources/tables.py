@@ -51,6 +51,19 @@ COMPLETION_REQUESTS = T.StructType([
     T.StructField("typed", T.StringType()),
 ])
 
+SUGGESTION_LOG = T.StructType([
+    T.StructField("request_id", T.LongType()),
+    T.StructField("shown_at", T.TimestampType()),
+    T.StructField("release", T.StringType()),
+    T.StructField("suggestions", T.ArrayType(T.StringType())),
+    T.StructField("picked", T.StringType()),
+])
+
+DOCUMENTS = T.StructType([
+    T.StructField("doc_id", T.LongType()),
+    T.StructField("text", T.StringType()),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "gram_lines": GRAM_LINES,
     "stop_words": STOP_WORDS,
@@ -58,6 +71,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "scored_lines": SCORED_LINES,
     "held_out_passages": HELD_OUT_PASSAGES,
     "completion_requests": COMPLETION_REQUESTS,
+    "suggestion_log": SUGGESTION_LOG,
+    "documents": DOCUMENTS,
 }
 
 

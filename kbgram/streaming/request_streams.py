@@ -64,8 +64,10 @@ def minute_session_counts(requests: DataFrame) -> DataFrame:
 
 def minute_volume(per_session: DataFrame) -> DataFrame:
     """Per minute: requests, distinct sessions and anonymous requests, from
-    the per-session counts (so no set of sessions is held per window)."""
-    return per_session.groupBy("window_start", "window_end").agg(
+    the per-session counts (so no set of sessions is held per window).  A session
+    whose requests came in several batches has several rows and counts once."""
+    sessions = per_session.groupBy("window_start", "window_end", "session_id").agg(F.sum("n").alias("n"))
+    return sessions.groupBy("window_start", "window_end").agg(
         F.sum("n").cast("bigint").alias("requests"),
         F.count("session_id").alias("sessions"),
         F.coalesce(F.sum(F.when(F.col("session_id").isNull(), F.col("n"))), F.lit(0))

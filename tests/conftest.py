@@ -6,7 +6,7 @@ import pytest
 from kbgram.session import local_session
 
 TABLES = ("gram_lines", "stop_words", "stage_lines", "scored_lines",
-          "held_out_passages", "completion_requests")
+          "held_out_passages", "completion_requests", "suggestion_log", "documents")
 
 
 def data_root() -> str:

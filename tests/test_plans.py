@@ -58,3 +58,12 @@ def test_stage_lines_are_read_once_and_not_joined(spark, job):
     assert len(re.findall(r"^\(\d+\) Scan parquet", text, re.M)) == 1
     assert "Join" not in text
     assert "SortAggregate" not in text
+
+
+@pytest.mark.parametrize("job", [requests.complete_requests, evaluation.held_out_log_score], ids=lambda f: f.__name__)
+def test_the_corpus_is_read_once(spark, job):
+    df = job(spark, data_dir("sf0.001"))
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    read = [line for line in final.splitlines() if "FileScan parquet [line#" in line]
+    assert len(read) == 1

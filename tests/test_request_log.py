@@ -41,3 +41,12 @@ def test_late_files_and_copies(spark, tmp_path):
     read = run(spark, str(tmp_path), [early + early[:3], new, unseen + early[5:] + [request(90, 5, 601.0)]])
     assert sorted(r.request_id for r in read("log").collect()) == [*range(10), *range(20, 25), *range(50, 60), 90]
     assert [r.request_id for r in read("late").collect()] == [90]
+
+
+def test_a_session_in_two_batches_counts_once_in_its_minute(spark):
+    """One invented session with two requests in a minute, which arrive in different batches."""
+    batches = [spark.createDataFrame([(i, 7, 5.0 + i, 6.0 + i)], "request_id long, session_id long, a double, b double")
+               .selectExpr("request_id", "session_id", "timestamp_seconds(a) requested_at", "timestamp_seconds(b) received_at") for i in (1, 2)]
+    counts = rs.minute_session_counts(batches[0]).unionByName(rs.minute_session_counts(batches[1]))
+    got = rs.minute_volume(counts).first()
+    assert (got.requests, got.sessions, got.anonymous) == (2, 1, 0)
