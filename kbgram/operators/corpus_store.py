@@ -32,12 +32,14 @@ def mark_redelivered(lines: DataFrame) -> DataFrame:
     return placed.where(~late).withColumn("redelivered", F.lit(False)).select(columns).unionByName(flagged.select(columns))
 
 
-def write_corpus_store(lines: DataFrame, path: str) -> None:
+def write_corpus_store(lines: DataFrame, path: str, once: bool = True) -> None:
     """Writes every line of ``lines`` (``line_id, src_file, line, landed_at``) to one of three tables
     in ``path``, from one parse: ``outcome=accepted`` (typed records), ``outcome=rejected`` (lines
-    with the ``reason``) and ``outcome=redelivered``."""
+    with the ``reason``) and ``outcome=redelivered``.  Without ``once``, re-delivered lines are
+    treated like all others."""
     outcome = F.when(F.col("redelivered"), REDELIVERED).when(F.col("reason").isNotNull(), REJECTED).otherwise(ACCEPTED)
-    parsed = with_reject_reason(mark_redelivered(lines)).withColumn("outcome", outcome)
+    marked = mark_redelivered(lines) if once else lines.withColumn("redelivered", F.lit(False))
+    parsed = with_reject_reason(marked).withColumn("outcome", outcome)
     accepted = F.col("outcome") == ACCEPTED
     words = [F.when(accepted, F.get("_words", F.lit(i))).alias(f"w{i + 1}") for i in range(3)]
     (parsed.select(

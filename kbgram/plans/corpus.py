@@ -11,12 +11,16 @@ from pyspark.sql import functions as F
 
 from kbgram.functions.text import valid_year
 from kbgram.operators import counts, reports, sketches, spelling
+from kbgram.operators.corpus_store import read_corpus_store, write_corpus_store
 from kbgram.operators.knowledge_base import (CountTables, knowledge_base, scored_trigrams,
                                              surviving_records)
 from kbgram.operators.parse import accepted_records, rejected_lines
 from kbgram.operators.ranking import rank_within_groups, top_k_per_group
 from kbgram.operators.scoring import CONTEXT, interpolation_weights, kb_order, top_suggestions
 from kbgram.functions.scoring import probability
+from kbgram.session import new_run_folder, saved
+from kbgram.sources import stage_files
+from kbgram.sources.kb_text import write_kb_text
 from kbgram.sources.tables import read_table
 
 TOP_K = 3
@@ -43,28 +47,46 @@ def _tables(spark: SparkSession, data_dir: str) -> CountTables:
 
 
 def ingest_gram_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed trigram records of every accepted corpus line (stop words kept)."""
-    return accepted_records(_lines(spark, data_dir))
+    """Saves the typed trigram records of every accepted corpus line (stop words kept), and the
+    rejected lines with their reason, a table each.  Returns the records."""
+    path = new_run_folder(spark, "gram-records")
+    write_corpus_store(_lines(spark, data_dir), path, once=False)
+    return read_corpus_store(spark, path)
 
 
 def reject_gram_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Corpus lines the counting jobs skip, with the first failed check."""
-    return rejected_lines(_lines(spark, data_dir))
+    """Saves the corpus lines that the counting jobs skip, with the first failed check."""
+    return saved(rejected_lines(_lines(spark, data_dir)), "rejected-lines")
+
+
+def _written_total(total: DataFrame) -> DataFrame:
+    path = new_run_folder(total.sparkSession, "total")
+    stage_files.write_total(total, path)
+    return stage_files.read_total(total.sparkSession, path)
 
 
 def corpus_total_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``c0``: three times the summed match counts of surviving records."""
-    return _tables(spark, data_dir).total
+    """Writes the total ``c0``, three times the summed match counts of surviving records, as a
+    text line, and reads it back."""
+    return _written_total(_tables(spark, data_dir).total)
 
 
 def context_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct surviving trigram with ``c1 = U(w2)``, ``c2 = B(w1, w2)``, ``n3``."""
-    return _tables(spark, data_dir).context()
+    """Each distinct surviving trigram with ``c1 = U(w2)``, ``c2 = B(w1, w2)``, ``n3``; also written
+    as the context stage's lines."""
+    rows = saved(_tables(spark, data_dir).context(), "context-rows")
+    stage_files.write_context(rows, new_run_folder(spark, "context"))
+    return rows
 
 
 def suffix_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct surviving trigram with ``c0``, ``n1 = U(w3)``, ``n2 = B(w2, w3)``, ``n3``."""
-    return _tables(spark, data_dir).suffix()
+    """Each distinct surviving trigram with ``c0`` (from the written total), ``n1 = U(w3)``,
+    ``n2 = B(w2, w3)``, ``n3``; also written as the suffix stage's lines."""
+    trigrams = saved(_tables(spark, data_dir).trigrams, "trigrams")
+    rows = saved(counts.suffix_counts(trigrams, counts.unigram_counts(trigrams), counts.bigram_counts(trigrams),
+                                      _written_total(counts.corpus_total(trigrams))), "suffix-rows")
+    stage_files.write_suffix(rows, new_run_folder(spark, "suffix"))
+    return rows
 
 
 def trigram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,8 +118,10 @@ def score_trigrams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_knowledge_base(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ranked next-word knowledge base of the whole corpus."""
-    return knowledge_base(_surviving(spark, data_dir, ()))
+    """The ranked next-word knowledge base of the whole corpus; also written as ordered text."""
+    kb = knowledge_base(_surviving(spark, data_dir, ()))
+    write_kb_text(kb, new_run_folder(spark, "knowledge-base"))
+    return kb
 
 
 def top_k_suggestions(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:

@@ -148,12 +148,11 @@ def write_stage_files(spark: SparkSession, data_dir: str) -> DataFrame:
     total = counts.corpus_total(trigrams)
     context = counts.context_counts(trigrams, uni, bi)
     suffix = counts.suffix_counts(trigrams, uni, bi, total)
-    stage_files.write_total(total, f"{out}/total")
-    stage_files.write_context(context, f"{out}/context")
-    stage_files.write_suffix(suffix, f"{out}/suffix")
-    total.write.parquet(f"{out}/total.parquet")
-    context.write.parquet(f"{out}/context.parquet")
-    suffix.write.parquet(f"{out}/suffix.parquet")
+    # Each table is computed once; its text is written from the stored Parquet.
+    for name, table, write in (("total", total, stage_files.write_total), ("context", context, stage_files.write_context),
+                               ("suffix", suffix, stage_files.write_suffix)):
+        table.write.parquet(f"{out}/{name}.parquet")
+        write(spark.read.parquet(f"{out}/{name}.parquet"), f"{out}/{name}")
     ctx_back, suf_back = stage_files.read_stage_folders(spark, f"{out}/context", f"{out}/suffix")
     cols = ["c0", "c1", "c2", "n1", "n2", "n3"]
 

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from kbgram.operators.ranking import rank_within_groups
 from kbgram.operators.stage_join import orphans, score_stages
+from kbgram.session import new_run_folder, saved
+from kbgram.sources.kb_text import kb_lines, write_kb_text
 from kbgram.sources.scored_files import scored_rejects, scored_rows
 from kbgram.sources.stage_files import context_rows, stage_rejects, stage_rows, suffix_rows
 from kbgram.sources.tables import read_table
@@ -27,13 +29,16 @@ def load_suffix_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage lines that are neither context nor suffix lines, with the first failed check."""
-    return stage_rejects(read_table(spark, data_dir, "stage_lines"))
+    """Saves the stage lines that are neither context nor suffix lines, with the first failed check."""
+    return saved(stage_rejects(read_table(spark, data_dir, "stage_lines")), "rejected-stage-lines")
 
 
 def score_stage_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The interpolated score of every trigram with one value set on each side."""
-    return score_stages(stage_rows(read_table(spark, data_dir, "stage_lines")))
+    """The interpolated score of every trigram with one value set on each side; also written as
+    scored lines."""
+    rows = saved(score_stages(stage_rows(read_table(spark, data_dir, "stage_lines"))), "scored-rows")
+    kb_lines(rows).write.text(new_run_folder(spark, "scored"))
+    return rows
 
 
 def stage_join_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,8 +52,8 @@ def load_scored_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scored_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scored lines that cannot be parsed, with the reason."""
-    return scored_rejects(read_table(spark, data_dir, "scored_lines"))
+    """Saves the scored lines that cannot be parsed, with the reason."""
+    return saved(scored_rejects(read_table(spark, data_dir, "scored_lines")), "rejected-scored-lines")
 
 
 def scored_line_order():
@@ -67,9 +72,11 @@ def sort_scored_rows(scored: DataFrame, materialize: bool = True) -> DataFrame:
 
 
 def sort_scored_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scored lines ordered into the knowledge base: context, then score."""
-    return sort_scored_rows(scored_rows(read_table(spark, data_dir, "scored_lines"), keep=()),
-                            materialize=False)
+    """Scored lines ordered into the knowledge base: context, then score; also written as ordered
+    text."""
+    rows = sort_scored_rows(scored_rows(read_table(spark, data_dir, "scored_lines"), keep=()), materialize=False)
+    write_kb_text(rows, new_run_folder(spark, "ordered"))
+    return rows
 
 
 def collated_order(scored: DataFrame, locale: str = HEBREW_LOCALE, materialize: bool = True) -> DataFrame:

@@ -68,6 +68,13 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     return f"{root}/kbgram-runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as a table to a fresh run folder and read back from there."""
+    path = new_run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small marker file (used to mark a finished stage)."""
     jvm = spark.sparkContext._jvm

@@ -7,7 +7,10 @@ import re
 
 import pytest
 
+from kbgram.operators.stage_join import orphans, score_stages
 from kbgram.plans import corpus, evaluation, requests, stages
+from kbgram.sources.stage_files import stage_rows
+from kbgram.sources.tables import read_table
 from tests.conftest import data_dir
 
 
@@ -52,9 +55,9 @@ def test_stop_words_never_shuffle_the_corpus(spark):
     assert "SortMergeJoin" not in text
 
 
-@pytest.mark.parametrize("job", [stages.score_stage_files, stages.stage_join_orphans], ids=lambda f: f.__name__)
-def test_stage_lines_are_read_once_and_not_joined(spark, job):
-    text = plan_text(job(spark, data_dir("sf0.01")))
+@pytest.mark.parametrize("step", [score_stages, orphans], ids=lambda f: f.__name__)
+def test_stage_lines_are_read_once_and_not_joined(spark, step):
+    text = plan_text(step(stage_rows(read_table(spark, data_dir("sf0.01"), "stage_lines"))))
     assert len(re.findall(r"^\(\d+\) Scan parquet", text, re.M)) == 1
     assert "Join" not in text
     assert "SortAggregate" not in text
