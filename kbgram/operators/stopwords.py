@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from kbgram.session import bounded_broadcast
 
-# Largest stop list that is broadcast; a list is a few hundred words.
-STOP_LIST_BROADCAST_LIMIT = 100_000
-
+# Largest stop list that is marked for broadcast; a list of hundreds of words takes kilobytes.
+STOP_LIST_BYTES = 8 << 20
 
 
 def stop_set(stop_words: DataFrame) -> DataFrame:
@@ -23,19 +22,17 @@ def stop_set(stop_words: DataFrame) -> DataFrame:
 
 
 def broadcast_stop_set(stop_words: DataFrame) -> DataFrame:
-    """The distinct stop set, marked for broadcast when it has at most
-    :data:`STOP_LIST_BROADCAST_LIMIT` entries."""
-    return bounded_broadcast(stop_set(stop_words), STOP_LIST_BROADCAST_LIMIT)
+    """The distinct stop set, marked for broadcast up to :data:`STOP_LIST_BYTES`."""
+    return bounded_broadcast(stop_set(stop_words), STOP_LIST_BYTES)
 
 
 def drop_stop_words(records: DataFrame, stop_words: DataFrame,
                     word_cols: tuple[str, ...] = ("w1", "w2", "w3")) -> DataFrame:
     """Records none of whose ``word_cols`` is a stop word.
 
-    Three anti joins against the distinct stop set, broadcast after a row
-    count proves it small, so all three run inside the scan's stage and the
-    corpus is never shuffled for them (whatever the session's automatic
-    broadcast threshold); a list beyond the bound falls back to shuffle joins."""
+    Three anti joins against the distinct stop set, which is broadcast if its files are small,
+    so all three run inside the scan's stage and the corpus is never shuffled for them
+    (whatever the session's automatic broadcast threshold)."""
     stops = broadcast_stop_set(stop_words)
     out = records
     for c in word_cols:

@@ -97,13 +97,11 @@ def list_files(spark: SparkSession, folder: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(jpath) if st.isFile())
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` marked for broadcast after checking that it holds at most
-    ``max_rows`` rows (a small job that reads at most ``max_rows + 1`` rows).
-    Larger inputs are returned unmarked, so the planner falls back to a
-    shuffle join."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+def bounded_broadcast(df: DataFrame, max_bytes: int) -> DataFrame:
+    """``df`` marked for broadcast if the planner's estimate of its size, from the files it reads,
+    is at most ``max_bytes``.  Otherwise the planner is left to choose, as it measures sizes at run time."""
+    estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return F.broadcast(df) if estimate <= max_bytes else df
 
 
 def local_fs_path(path: str) -> str:

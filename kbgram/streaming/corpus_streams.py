@@ -1,18 +1,17 @@
 """Corpus streams: landed ``gram_lines`` files read with Structured Streaming.
 
-* :func:`start_trigram_counts` keeps the trigram counts current (state
-  store plus an append-only change log).
+* :func:`start_trigram_counts` keeps the trigram counts current: every batch adds its own
+  counts, which are summed on reading, so a batch costs what it brings.
 * :func:`start_knowledge_base` keeps the ranked knowledge base current; every
   batch changes ``c0`` and pooled counts, so the table is rebuilt from the
   current counts after each batch.
 * :func:`start_line_validation` splits landed lines into accepted records
   and quarantined rejects, two exactly-once file sinks.
-* :func:`upsert_counts` merges one landed batch into a stored count table,
-  recording the batch so a retry is skipped.
+* :func:`upsert_counts` adds the counts of one landed batch to a stored table.
 
 Progress lives in the checkpoint folders; a restarted query resumes from the
-last committed micro-batch, and table versions are committed by batch id, so
-a replayed batch is neither lost nor counted twice.
+last finished micro-batch, and a batch that runs twice counts once
+(:mod:`kbgram.streaming.batches`).
 """
 
 from __future__ import annotations
@@ -26,7 +25,7 @@ from kbgram.operators.knowledge_base import CountTables, surviving_records
 from kbgram.operators.parse import accepted_records, rejected_lines
 from kbgram.operators.scoring import rank_knowledge_base, score
 from kbgram.sources.tables import GRAM_LINES
-from kbgram.streaming.versioned import ChangeLog, VersionedTable
+from kbgram.streaming.batches import read_batches, read_last_batch, write_batch
 
 
 def corpus_stream(spark: SparkSession, landing_path: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -36,47 +35,27 @@ def corpus_stream(spark: SparkSession, landing_path: str, max_files_per_trigger:
             .parquet(landing_path))
 
 
-def merge_counts(current: DataFrame | None, delta: DataFrame) -> DataFrame:
-    """Trigram counts of ``current`` plus those of ``delta`` (same columns)."""
-    both = delta if current is None else current.unionByName(delta)
-    return both.groupBy("w1", "w2", "w3").agg(F.sum("n3").alias("n3"))
+def upsert_counts(root: str, batch: int | str, lines: DataFrame, stop_words: DataFrame) -> None:
+    """Adds the trigram counts of one landed batch of ``lines`` to the table at ``root``; the same
+    ``batch`` again takes the place of its earlier counts."""
+    write_batch(counts.trigram_counts(surviving_records(lines, stop_words, ())), root, batch)
 
 
-def _count_batch(spark: SparkSession, stop_words: DataFrame, table: VersionedTable):
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        tag = f"batch-{batch_id}"
-        if table.is_applied(tag):
-            return
-        delta = counts.trigram_counts(surviving_records(batch, stop_words, ()))
-        table.commit(tag, merge_counts(table.read_latest(), delta))
-    return apply
+def read_trigram_counts(spark: SparkSession, root: str) -> DataFrame:
+    """``w1, w2, w3, n3`` over all batches of a count table."""
+    return read_batches(spark, root).groupBy("w1", "w2", "w3").agg(F.sum("n3").alias("n3"))
 
 
-def start_trigram_counts(stream: DataFrame, stop_words: DataFrame, table_root: str,
-                         checkpoint: str, available_now: bool = False) -> StreamingQuery:
-    """Keeps ``w1, w2, w3, n3`` of every surviving trigram current.
-
-    The running sums live in the streaming state store (checkpointed with
-    the query); each micro-batch appends only the trigrams it changed, with
-    their new totals, to a change log at ``table_root`` committed by batch id.
-    Read the current table with :func:`read_trigram_counts`.
-    """
-    counts_stream = counts.trigram_counts(surviving_records(stream, stop_words, ()))
-    log = ChangeLog(stream.sparkSession, table_root)
-
-    def apply(changes: DataFrame, batch_id: int) -> None:
-        log.append(batch_id, changes)
-
-    writer = (counts_stream.writeStream.outputMode("update").foreachBatch(apply)
-              .option("checkpointLocation", checkpoint))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+def _start(stream: DataFrame, apply, checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
-def read_trigram_counts(spark: SparkSession, table_root: str) -> DataFrame | None:
-    """The current trigram counts kept by :func:`start_trigram_counts`."""
-    return ChangeLog(spark, table_root).current(["w1", "w2", "w3"], ["n3"])
+def start_trigram_counts(stream: DataFrame, stop_words: DataFrame, root: str,
+                         checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Keeps ``w1, w2, w3, n3`` of every surviving trigram current in the table at ``root``, to be read
+    with :func:`read_trigram_counts`."""
+    return _start(stream, lambda batch, i: upsert_counts(root, i, batch, stop_words), checkpoint, available_now)
 
 
 def knowledge_base_from_counts(trigrams: DataFrame) -> DataFrame:
@@ -88,23 +67,20 @@ def knowledge_base_from_counts(trigrams: DataFrame) -> DataFrame:
 
 def start_knowledge_base(stream: DataFrame, stop_words: DataFrame, root: str, checkpoint: str,
                          available_now: bool = False) -> StreamingQuery:
-    """Keeps the counts (``root/counts``) and the ranked knowledge base
-    (``root/kb``) current, one committed version per micro-batch."""
+    """Keeps the counts (``root/counts``) and the ranked knowledge base (``root/kb``, to be read with
+    :func:`read_knowledge_base`) current."""
     spark = stream.sparkSession
-    count_table = VersionedTable(spark, f"{root}/counts")
-    kb_table = VersionedTable(spark, f"{root}/kb")
-    update_counts = _count_batch(spark, stop_words, count_table)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        update_counts(batch, batch_id)
-        tag = f"batch-{batch_id}"
-        if not kb_table.is_applied(tag):
-            kb_table.commit(tag, knowledge_base_from_counts(count_table.read_latest()))
+    def apply(batch: DataFrame, i: int) -> None:
+        upsert_counts(f"{root}/counts", i, batch, stop_words)
+        write_batch(knowledge_base_from_counts(read_trigram_counts(spark, f"{root}/counts")), f"{root}/kb", i)
 
-    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return _start(stream, apply, checkpoint, available_now)
+
+
+def read_knowledge_base(spark: SparkSession, root: str) -> DataFrame:
+    """The knowledge base as the last batch left it."""
+    return read_last_batch(spark, f"{root}/kb")
 
 
 def start_line_validation(stream: DataFrame, records_path: str, rejects_path: str,
@@ -122,13 +98,3 @@ def start_line_validation(stream: DataFrame, records_path: str, rejects_path: st
             writer = writer.trigger(availableNow=True)
         queries.append(writer.start())
     return queries
-
-
-def upsert_counts(table: VersionedTable, batch_key: str, lines: DataFrame,
-                  stop_words: DataFrame) -> bool:
-    """Merges the trigram counts of one landed batch into ``table``; False
-    when the batch was already applied."""
-    if table.is_applied(batch_key):
-        return False
-    delta = counts.trigram_counts(surviving_records(lines, stop_words, ()))
-    return table.commit(batch_key, merge_counts(table.read_latest(), delta))

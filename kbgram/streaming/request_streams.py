@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from kbgram.operators.ranking import top_k_per_group
 from kbgram.operators.requests import answer_requests, with_context
 from kbgram.sources.tables import COMPLETION_REQUESTS
-from kbgram.streaming.versioned import VersionedTable
+from kbgram.streaming.batches import read_batches, write_batch
 
 LATE_AFTER_SECONDS = 600
 TOP_CONTEXTS = 5
@@ -143,26 +143,20 @@ def start_request_log(stream: DataFrame, root: str, checkpoint: str,
                       available_now: bool = False) -> StreamingQuery:
     """Merges the stream into the clean log at ``root``, one row per request,
     and appends to each ``derived`` table what its function makes of the new
-    requests.  Every batch is committed by its id, so a retried one changes
-    nothing.  Read the tables with :func:`read_requests`."""
+    requests.  A batch that runs twice counts once.  Read the tables with
+    :func:`read_requests`."""
     spark = stream.sparkSession
-    log = VersionedTable(spark, f"{root}/log")
-    tables = {name: VersionedTable(spark, f"{root}/{name}") for name in derived or {}}
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        tag = f"batch-{batch_id}"
-        if not log.is_applied(tag):
-            new = batch.dropDuplicates(["request_id"])
-            paths = log.committed_paths()
-            first, last = new.agg(F.min("received_at"), F.max("received_at")).first()
-            if paths and first is not None:
-                held = (spark.read.parquet(*paths).where(F.col("received_at").between(first, last))
-                        .select("request_id"))
-                new = new.join(held, "request_id", "left_anti")
-            log.commit(tag, new)
-        new = spark.read.parquet(log.path_of(tag))
-        for name, table in tables.items():
-            table.commit(tag, derived[name](new))
+
+    def apply(batch: DataFrame, i: int) -> None:
+        new = batch.dropDuplicates(["request_id"])
+        first, last = new.agg(F.min("received_at"), F.max("received_at")).first()
+        if i and first is not None:
+            held = (read_batches(spark, f"{root}/log").where((F.col("batch") < i) & F.col("received_at").between(first, last))
+                    .select("request_id"))
+            new = new.join(held, "request_id", "left_anti")
+        new = write_batch(new, f"{root}/log", i)
+        for name, derive in (derived or {}).items():
+            write_batch(derive(new), f"{root}/{name}", i)
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     if available_now:
@@ -171,5 +165,5 @@ def start_request_log(stream: DataFrame, root: str, checkpoint: str,
 
 
 def read_requests(spark: SparkSession, root: str, table: str = "log") -> DataFrame:
-    """All committed rows of the log or of a derived table (after a first batch)."""
-    return spark.read.parquet(*VersionedTable(spark, f"{root}/{table}").committed_paths())
+    """All rows of the log or of a derived table (after a first batch)."""
+    return read_batches(spark, f"{root}/{table}").drop("batch")

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from kbgram.operators.knowledge_base import knowledge_base, surviving_records
 from kbgram.plans.staged import StagedRun, run_staged_job
 from kbgram.sources import kb_text
-from kbgram.streaming.versioned import VersionedTable
 from tests.compare import assert_same_rows
 from tests.test_golden import GOLDEN, T, lines_df, stops_df
 
@@ -50,23 +49,3 @@ def test_kb_text_global_order(spark, tmp_path):
         assert [(r.w1, r.w2, r.w3) for r in back] == [(r.w1, r.w2, r.w3) for r in want]
         assert [r.line_no for r in back] == list(range(1, len(want) + 1))
         assert all((a.prob is None and b.prob is None) or a.prob == b.prob for a, b in zip(back, want))
-
-
-def test_versioned_table_applies_a_tag_once(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path / "t"))
-    df = spark.createDataFrame([(1,)], "x int")
-    assert table.commit("b1", df)
-    assert not table.commit("b1", df.union(df))
-    assert table.commit("b2", df.union(df))
-    assert table.read_latest().count() == 2
-    assert table.tags() == {"b1", "b2"}
-
-
-def test_change_log_keeps_latest_value_per_key(spark, tmp_path):
-    from kbgram.streaming.versioned import ChangeLog
-    log = ChangeLog(spark, str(tmp_path / "log"))
-    assert log.current(["k"], ["v"]) is None
-    assert log.append(0, spark.createDataFrame([("a", 1), ("b", 2)], "k string, v long"))
-    assert log.append(1, spark.createDataFrame([("a", 5)], "k string, v long"))
-    assert not log.append(1, spark.createDataFrame([("a", 9)], "k string, v long"))
-    assert sorted(map(tuple, log.current(["k"], ["v"]).collect())) == [("a", 5), ("b", 2)]
