@@ -101,35 +101,65 @@ def pack_sizes(sizes: np.ndarray, capacity: int = CAPACITY) -> np.ndarray:
 
 
 class _Encoder:
-    """Token ids of parts of words, as unsigned little-endian 32-bit numbers."""
+    """Token ids of parts of words: by ``hashes``, in rising order, where each one's begin in ``ids``
+    (``starts``) and how many it has (``lengths``)."""
 
     def __init__(self, tokenizer_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.known = Tokenizer.from_file(tokenizer_file), {}
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self._forget()
 
-    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+    def _forget(self) -> None:
+        self.hashes, self.ids = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype="<u4")
+        self.starts, self.lengths = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+
+    def _encoded(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, dtype="<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _known(self, hashes: np.ndarray) -> np.ndarray:
+        if not len(self.hashes):
+            return np.zeros(len(hashes), dtype=bool)
+        return self.hashes[np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)] == hashes
+
     def learn(self, data: np.ndarray, text: bytes, words: Words) -> None:
         """Encodes the words not known yet; those of plain letters together, cut where a token ends a word."""
-        if len(self.known) > _CACHED_WORDS:
-            self.known.clear()
-        hashes, first = np.unique(words.hashes, return_index=True)
-        new = np.array([h not in self.known for h in hashes.tolist()], dtype=bool)
-        hashes, starts, ends = hashes[new], words.starts[first[new]], words.ends[first[new]]
+        if len(self.hashes) > _CACHED_WORDS:
+            self._forget()
+        new = np.flatnonzero(~self._known(words.hashes))
+        hashes, first = np.unique(words.hashes[new], return_index=True)
+        if not len(hashes):
+            return
+        starts, ends = words.starts[new[first]], words.ends[new[first]]
         others = np.concatenate(([0], np.cumsum(~_LETTER[data])))
         plain = others[starts] == others[ends]
         spelt = [text[a:b].decode() for a, b in zip(starts[plain].tolist(), ends[plain].tolist())]
-        ids = self._ids([" ".join(spelt)])[0]
-        stops, ids = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist(), ids.tobytes()
-        self.known.update(zip(hashes[plain].tolist(), (ids[a:b] for a, b in zip([0, *stops], stops)), strict=True))
+        ids = self._encoded([" ".join(spelt)])[0]
+        stops = np.flatnonzero(self.ends_word[ids]) + 1
+        if len(stops) != len(spelt):
+            raise ValueError("the tokenizer does not end every word with a token that ends words")
         spelt = [text[a:b].decode() for a, b in zip(starts[~plain].tolist(), ends[~plain].tolist())]
-        self.known.update(zip(hashes[~plain].tolist(), (x.tobytes() for x in self._ids(spelt))))
+        apart = self._encoded(spelt)
+        lengths = np.concatenate((np.diff(stops, prepend=0), np.array([len(x) for x in apart], dtype=np.int64)))
+        begin = len(self.ids) + np.cumsum(lengths) - lengths
+        hashes = np.concatenate((self.hashes, hashes[plain], hashes[~plain]))
+        order = np.argsort(hashes, kind="stable")
+        self.ids = np.concatenate((self.ids, ids, *apart))
+        self.hashes = hashes[order]
+        self.starts, self.lengths = (np.concatenate(x)[order] for x in ((self.starts, begin), (self.lengths, lengths)))
+
+    def encode(self, words: Words, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of each text with ``end_id`` after them, and where each text's begin."""
+        at = np.searchsorted(self.hashes, words.hashes)
+        starts, lengths = self.starts[at], self.lengths[at]
+        before = np.concatenate(([0], np.cumsum(lengths)))
+        ids = self.ids[np.repeat(starts - before[:-1], lengths) + np.arange(before[-1])]
+        ends = before[words.offsets]
+        return np.insert(ids, ends[1:], end_id), ends + np.arange(len(ends))
 
 
 @lru_cache(maxsize=1)
@@ -149,16 +179,16 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: in
 
     def run(batches):
         encoder = _encoder(tokenizer_file)
-        end = np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
             for row, _, data, offsets in text_slices(batch.column(1)):
                 text = data.tobytes()
                 words = _parts(data, offsets, special=b"<|" in text)
                 encoder.learn(data, text, words)
-                hashes, at = words.hashes.tolist(), words.offsets.tolist()
+                tokens, at = encoder.encode(words, end_id)
+                tokens, at = tokens.tobytes(), (4 * at).tolist()
                 columns: tuple[list, ...] = ([], [], [], [])
                 for i in range(len(at) - 1):
-                    ids = b"".join(map(encoder.known.__getitem__, hashes[at[i]:at[i + 1]])) + end
+                    ids = tokens[at[i]:at[i + 1]]
                     for start in range(0, len(ids), 4 * capacity):
                         for column, x in zip(columns, (row + i, start // 4, ids[start:start + 4 * capacity], len(ids) // 4)):
                             column.append(x)
