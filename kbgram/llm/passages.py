@@ -1,8 +1,9 @@
 """Finding and removing passages that documents share.
 
 Both searches for candidates (:mod:`kbgram.llm.windows`, :mod:`kbgram.llm.suffixes`) end
-here: pairs of documents are joined with their whole texts, and the passages of the later
-document that the earlier one holds are located word by word.
+here: pairs of documents are joined with their whole texts.  Where a few words in a row are
+equal in both, the match is extended left and right as far as the texts agree, so that every
+passage reported stands in both texts in the same order.
 """
 
 from __future__ import annotations
@@ -14,32 +15,69 @@ from pyspark.sql import functions as F
 
 from kbgram.llm.words import Words, shingles, text_slices
 
-SHINGLE = 5
-
-
-def common_spans(found: np.ndarray, min_words: int, percent: int) -> list[tuple[int, int]]:
-    """Word ranges of at least ``min_words`` whose shingles the other text holds.
-
-    ``found`` tells for each shingle of a text whether it occurs there.  Neighbouring
-    ranges are joined, across edits, while their similarity, common shingles over all,
-    stays at ``percent`` or more."""
-    edges = np.flatnonzero(np.diff(np.concatenate(([False], found, [False])).astype(np.int8)))
-    spans: list[list[int]] = []
-    for first, last in zip(edges[::2].tolist(), edges[1::2].tolist()):
-        n = last - first
-        if spans:
-            start, _, common = spans[-1]
-            if (common + n) * (100 + percent) >= 2 * percent * (last - start):
-                spans[-1] = [start, last, common + n]
+SHINGLE, ANCHOR = 5, 10
+
+
+def _agreeing(a: np.ndarray, b: np.ndarray) -> int:
+    """How many values from the first on are equal in both."""
+    n, at, step = min(len(a), len(b)), 0, 64
+    while at < n:
+        differ = a[at:min(at + step, n)] != b[at:min(at + step, n)]
+        first = int(differ.argmax())
+        if differ[first]:
+            return at + first
+        at, step = at + len(differ), 4 * step
+    return n
+
+
+def matches(mine: np.ndarray, other: np.ndarray, size: int) -> list[tuple[int, int, int]]:
+    """Stretches of words that both texts hold, given the hashes of their runs of ``size`` words:
+    first word and words in ``mine``, first word in ``other``.
+
+    Every run of ``mine`` that ``other`` holds lies in one of them."""
+    if not len(mine) or not len(other):
+        return []
+    order = np.argsort(other, kind="stable")
+    place = np.minimum(np.searchsorted(other, mine, sorter=order), len(other) - 1)
+    first = order[place]
+    held = np.flatnonzero(other[first] == mine)
+    found, k = [], 0
+    while k < len(held):
+        i = int(held[k])
+        j = int(first[i])
+        n = _agreeing(mine[i:], other[j:])
+        before = _agreeing(mine[:i][::-1], other[:j][::-1])
+        found.append((i - before, before + n + size - 1, j - before))
+        k = int(np.searchsorted(held, i + n))
+    return found
+
+
+def joined_matches(found: list[tuple[int, int, int]], percent: int) -> list[tuple[int, int, int]]:
+    """``found`` with neighbours joined across edits, if they follow one another in both texts and
+    the shingles common to both stretches stay at ``percent`` of all."""
+    joined: list[list[int]] = []
+    for first, n, other in sorted(found):
+        common = n - SHINGLE + 1
+        if joined:
+            start, end, other_start, other_end, so_far = joined[-1]
+            new_end, new_other_end = max(end, first + n), max(other_end, other + n)
+            repeated = max(0, end - first, other_end - other)
+            total = new_end - start + new_other_end - other_start - 2 * (SHINGLE - 1)
+            both = so_far + max(0, common - repeated)
+            if other >= other_start and new_end > end and both * (100 + percent) >= percent * total:
+                joined[-1] = [start, new_end, other_start, new_other_end, both]
+                continue
+            if new_end == end:
                 continue
-        spans.append([first, last, n])
-    return [(a, b + SHINGLE - 1) for a, b, _ in spans if b + SHINGLE - 1 - a >= min_words]
+        joined.append([first, first + n, other, other + n, common])
+    return [(start, end - start, other) for start, end, other, _, _ in joined]
 
 
 def shared_passages(docs: DataFrame, pairs: DataFrame, min_words: int, percent: int) -> DataFrame:
     """The passages of ``doc_id`` that ``other_id`` holds too, for each of the ``pairs``:
     both ids, ``first_word``, ``n_words``, and the passage's ``first_byte`` and
-    ``end_byte`` in the UTF-8 text."""
+    ``end_byte`` in the UTF-8 text.  Passages may overlap where a text repeats itself."""
+    size = min_words if percent == 100 else ANCHOR
 
     def run(batches):
         for batch in batches:
@@ -47,14 +85,16 @@ def shared_passages(docs: DataFrame, pairs: DataFrame, min_words: int, percent:
             theirs = text_slices(batch.column(3), 0)
             for row, end, data, offsets in text_slices(batch.column(2)):
                 mine = Words(data, offsets, lower=True)
-                values, _, at = shingles(mine.hashes, mine.offsets, SHINGLE)
+                values, _, at = shingles(mine.hashes, mine.offsets, size)
                 for i in range(end - row):
                     _, _, other, ends = next(theirs)
                     other = Words(other, ends, lower=True)
-                    found = np.isin(values[at[i]:at[i + 1]], shingles(other.hashes, other.offsets, SHINGLE)[0])
+                    if min(mine.offsets[i + 1] - mine.offsets[i], len(other.hashes)) < size:
+                        continue
+                    found = matches(values[at[i]:at[i + 1]], shingles(other.hashes, other.offsets, size)[0], size)
                     first = mine.offsets[i]
-                    rows += [(row + i, a, b - a, mine.starts[first + a] - offsets[i], mine.ends[first + b - 1] - offsets[i])
-                             for a, b in common_spans(found, min_words, percent)]
+                    rows += [(row + i, a, n, mine.starts[first + a] - offsets[i], mine.ends[first + a + n - 1] - offsets[i])
+                             for a, n, _ in (found if percent == 100 else joined_matches(found, percent)) if n >= min_words]
             table = np.array(rows, dtype=np.int64).reshape(-1, 5)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(table[:, 0])), batch.column(1).take(pa.array(table[:, 0])),
@@ -71,22 +111,22 @@ def shared_passages(docs: DataFrame, pairs: DataFrame, min_words: int, percent:
 
 def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """``docs`` (unique ``doc_id``) with the given byte ranges cut out of ``text``; a document
-    of which no word is left goes."""
-    cuts = passages.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("first_byte", "end_byte"))).alias("_cuts"))
+    of which no word is left goes.  Other columns may have any name."""
+    cuts = passages.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("first_byte", "end_byte"))).alias("cuts"))
     columns = docs.columns
 
     def run(batches):
         for batch in batches:
-            texts = batch.column("text").to_pylist()
-            for i, spans in enumerate(batch.column("_cuts").to_pylist()):
+            rows, texts = batch.column(0), batch.column(0).field("text").to_pylist()
+            for i, spans in enumerate(batch.column(1).to_pylist()):
                 data, kept, at = texts[i].encode(), [], 0
                 for span in spans:
                     kept.append(data[at:max(at, span["first_byte"])])
                     at = max(at, span["end_byte"])
                 texts[i] = b"".join([*kept, data[at:]]).decode()
-            arrays = [pa.array(texts, pa.string()) if c == "text" else batch.column(c) for c in columns]
+            arrays = [pa.array(texts, pa.string()) if c == "text" else rows.field(c) for c in columns]
             yield pa.RecordBatch.from_arrays(arrays, names=columns)
 
-    joined = docs.join(cuts, "doc_id", "left")
-    cut = joined.where("_cuts is not null").mapInArrow(run, docs.schema)
-    return joined.where("_cuts is null").select(*columns).unionByName(cut.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")))
+    joined = docs.select(F.col("doc_id"), F.struct(*docs.columns).alias("row")).join(cuts, "doc_id", "left")
+    cut = joined.where("cuts is not null").select("row", "cuts").mapInArrow(run, docs.schema)
+    return joined.where("cuts is null").select("row.*").unionByName(cut.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")))
