@@ -34,7 +34,7 @@ def matches(mine: np.ndarray, other: np.ndarray, size: int) -> list[tuple[int, i
     """Stretches of words that both texts hold, given the hashes of their runs of ``size`` words:
     first word and words in ``mine``, first word in ``other``.
 
-    Every run of ``mine`` that ``other`` holds lies in one of them."""
+    They cover every word of every run of ``mine`` that ``other`` holds."""
     if not len(mine) or not len(other):
         return []
     order = np.argsort(other, kind="stable")
@@ -48,7 +48,8 @@ def matches(mine: np.ndarray, other: np.ndarray, size: int) -> list[tuple[int, i
         n = _agreeing(mine[i:], other[j:])
         before = _agreeing(mine[:i][::-1], other[:j][::-1])
         found.append((i - before, before + n + size - 1, j - before))
-        k = int(np.searchsorted(held, i + n))
+        # Of the runs that begin before the stretch ends, the last one covers all that they do beyond it.
+        k = max(int(np.searchsorted(held, i + n)), int(np.searchsorted(held, i + n + size - 1, side="right")) - 1)
     return found
 
 
