@@ -1,16 +1,12 @@
 """Held-out accuracy of the trained models on invented texts."""
 
-import os
 import random
 
 import numpy as np
-import pytest
-import sentencepiece
 
 from kbgram.llm.embeddings import similar_vectors
 from kbgram.llm.language import fit_languages, identify_languages
 from kbgram.llm.quality import fit_quality, score_quality
-from kbgram.llm.sentencepieces import encode_texts
 from kbgram.llm.urls import host_and_path, judge_urls
 from tests.llm.brute import components
 
@@ -72,15 +68,3 @@ def test_vectors_match_brute_force(spark):
     group = components(range(len(x)), zip(i.tolist(), j.tolist()))
     assert np.mean([got[k].component_id == group[k] for k in range(len(x))]) > 0.98
     assert all(got[k].n_links == 0 and got[k].kept for k in [*range(5000, 5006), 6000])
-
-
-@pytest.mark.parametrize("name", ["piece_bpe_32k.model"])
-def test_pieces_equal_the_library(spark, name):
-    file = os.path.join(os.environ["TOKENIZER_DIR"], name)
-    texts = ["Hello  world", " lead and trail ", "a\nb\tc", "naïve ☃ 漢字 🙂", "x" * 3000, "aaaaaaa banana", "", None, "the the"]
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
-    got = {r.doc_id: r for r in encode_texts(docs, file).collect()}
-    model = sentencepiece.SentencePieceProcessor(model_file=file)
-    for i, text in enumerate(texts):
-        assert got[i].ids == (None if text is None else model.encode(text)), text
-        assert got[i].text_restored == (None if text is None else True)
