@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kbgram.llm.components import stored
 from kbgram.llm.words import Words, shingles, text_slices
 
 SHINGLE, ANCHOR = 5, 10
@@ -102,8 +103,12 @@ def shared_passages(docs: DataFrame, pairs: DataFrame, min_words: int, percent:
                  *(pa.array(table[:, k]) for k in range(1, 5))],
                 names=["doc_id", "other_id", "first_word", "n_words", "first_byte", "end_byte"])
 
+    # Few documents share anything: only their texts are moved.  The planner knows the size of stored
+    # ids, so it broadcasts them while they are few and merges them beyond that.
+    shared = stored(pairs.select(F.explode(F.array("doc_id", "other_id")).alias("doc_id")).distinct(), "sharing-ids")
+    texts = stored(docs.select(F.col("doc_id").cast("long"), "text").join(shared, "doc_id", "left_semi"), "sharing-texts")
     # Merge joins at every size: pairs grow with the corpus, and a document in many can be split.
-    texts = docs.select(F.col("doc_id").cast("long"), "text").hint("merge")
+    texts = texts.hint("merge")
     return (pairs.join(texts, "doc_id")
             .join(texts.withColumnsRenamed({"doc_id": "other_id", "text": "other_text"}), "other_id")
             .select("doc_id", "other_id", "text", "other_text")
@@ -113,7 +118,7 @@ def shared_passages(docs: DataFrame, pairs: DataFrame, min_words: int, percent:
 def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """``docs`` (unique ``doc_id``) with the given byte ranges cut out of ``text``; a document
     of which no word is left goes.  Other columns may have any name."""
-    cuts = passages.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("first_byte", "end_byte"))).alias("cuts"))
+    cuts = stored(passages.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("first_byte", "end_byte"))).alias("cuts")), "cuts")
     columns = docs.columns
 
     def run(batches):
