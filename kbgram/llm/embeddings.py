@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from kbgram.llm.components import connected_components, contract, stored
 
 SAMPLE_ROWS = 20_000
+CODEWORDS = 2_000
 BLOCK = 2048
 
 
@@ -26,10 +27,14 @@ def _distances(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return (centres ** 2).sum(1) - 2 * x @ centres.T + (x ** 2).sum(1, keepdims=True)
 
 
+def _nearest(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return np.concatenate([_distances(x[i:i + 1000], centres).argmin(1) for i in range(0, len(x), 1000)])
+
+
 def _codebook(x: np.ndarray, size: int, rng: np.random.Generator) -> np.ndarray:
     centres = x[rng.permutation(len(x))[:size]]
     for _ in range(12):
-        nearest = _distances(x, centres).argmin(1)
+        nearest = _nearest(x, centres)
         counts = np.bincount(nearest, minlength=len(centres))
         sums = np.stack([np.bincount(nearest, column, len(centres)) for column in x.T], 1)
         centres = np.where(counts[:, None] > 0, sums / np.maximum(counts, 1)[:, None], centres)
@@ -41,23 +46,43 @@ class MultiIndex:
 
     def __init__(self, sample: np.ndarray, size: int, cosine: float, recall: float):
         rng = np.random.default_rng(5)
-        self.half = sample.shape[1] // 2
-        self.books = [_codebook(x, size, rng) for x in np.split(sample, [self.half], axis=1)]
+        self.width = sample.shape[1]
+        self.books = [_codebook(x, size, rng) for x in self._halves(sample)]
         away = rng.normal(size=sample.shape)
         away -= (away * sample).sum(1, keepdims=True) * sample
         away /= np.maximum(np.linalg.norm(away, axis=1, keepdims=True), 1e-12)
         near = cosine * sample + np.sqrt(1 - cosine ** 2) * away
-        excess, home = self._excess(sample), self._excess(near).reshape(len(sample), -1).argmin(1)
-        self.reach = float(np.quantile(excess.reshape(len(sample), -1)[np.arange(len(sample)), home], recall))
-
-    def _excess(self, x: np.ndarray) -> np.ndarray:
-        one, two = (_distances(h, b) for h, b in zip(np.split(x, [self.half], axis=1), self.books))
-        return (one - one.min(1, keepdims=True))[:, :, None] + (two - two.min(1, keepdims=True))[:, None, :]
-
-    def cells(self, x: np.ndarray) -> list[np.ndarray]:
-        """The cells each vector is shown to, nearest first."""
-        excess = self._excess(x).reshape(len(x), -1)
-        return [near[np.argsort(e[near], kind="stable")] for e in excess for near in [np.flatnonzero(e <= self.reach)]]
+        farther = np.zeros(len(sample))
+        for x, y, book in zip(self._halves(sample), self._halves(near), self.books):
+            home, own = book[_nearest(y, book)], book[_nearest(x, book)]
+            farther += ((x - home) ** 2).sum(1) - ((x - own) ** 2).sum(1)
+        self.reach = float(np.quantile(farther, recall))
+
+    def _halves(self, x: np.ndarray) -> list[np.ndarray]:
+        return np.split(x, [self.width // 2], axis=1)
+
+    def cells(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The cells each vector is shown to, nearest first, and how many they are.
+
+        Both codebooks are sorted by distance from the vector.  With each codeword of the first,
+        in that order, go the nearest ones of the second whose summed distance is within reach;
+        the walk ends at the first codeword that has none, so no grid is ever built."""
+        # Unit vectors of another width are cut or filled up with zeros, which keeps near ones near.
+        x = np.pad(x[:, :self.width], ((0, 0), (0, max(0, self.width - x.shape[1]))))
+        (one, first), (two, second) = (
+            (np.take_along_axis(d, order, 1) - d.min(1, keepdims=True), order)
+            for d in (_distances(h, b) for h, b in zip(self._halves(x), self.books)) for order in [np.argsort(d, axis=1, kind="stable")])
+        rows, cells, sums, row = [], [], [], np.arange(len(x))
+        for i in range(one.shape[1]):
+            row = row[one[row, i] <= max(self.reach, 0)]
+            if not len(row):
+                break
+            at, j = np.nonzero(one[row, i][:, None] + two[row] <= max(self.reach, 0))
+            rows.append(row[at])
+            cells.append(first[row[at], i] * len(self.books[1]) + second[row[at], j])
+            sums.append(one[row[at], i] + two[row[at], j])
+        rows, cells = np.concatenate(rows), np.concatenate(cells)
+        return cells[np.lexsort((cells, np.concatenate(sums), rows))], np.bincount(rows, minlength=len(x))
 
 
 def _unit(column) -> np.ndarray:
@@ -100,8 +125,8 @@ def similar_vectors(vectors: DataFrame, cosine: float = 0.98, recall: float = 0.
 
     Reads ``vec_id``, ``embedding`` and ``label``; returns, per row, ``vec_id``, ``n_links``,
     ``component_id`` (the smallest id reachable) and ``kept`` (whether that is its own).
-    Equal vectors are indexed once.  A vector that is null, zero or empty, holds a null, NaN
-    or infinite component, or has another length than most, links with nothing."""
+    Equal vectors are indexed once; only vectors of equal length are compared.  A vector that is
+    null, zero or empty, or holds a null, NaN or infinite component, links with nothing."""
     rows = vectors.select(F.col("vec_id").cast("long"), "label", "embedding")
     sound = (F.col("label").isNotNull() & F.col("vec_id").isNotNull()
              & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -110,34 +135,38 @@ def similar_vectors(vectors: DataFrame, cosine: float = 0.98, recall: float = 0.
                      .agg(F.min("vec_id").alias("class_id"), F.count("*").alias("copies")), "vector-classes")
     lengths = classes.groupBy(F.size("embedding").alias("n")).agg(F.count("*").alias("rows")).orderBy(F.desc("rows"), "n").first()
     single = rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    if lengths is None or lengths.n < 2:
+    if lengths is None:
         return single
-    usable = classes.where(F.size("embedding") == lengths.n)
-    sample = _unit(usable.select("embedding").orderBy(F.xxhash64("class_id")).limit(SAMPLE_ROWS).toPandas().embedding)
-    size = int(np.clip(np.sqrt(lengths.rows / 1000), 4, 256))
+    sample = _unit(classes.where(F.size("embedding") == lengths.n).select("embedding")
+                   .orderBy(F.xxhash64("class_id")).limit(SAMPLE_ROWS).toPandas().embedding)
+    sample = np.pad(sample, ((0, 0), (0, max(0, 2 - lengths.n))))
+    size = int(np.clip(np.sqrt(lengths.rows / 1000), 4, CODEWORDS))
     index = vectors.sparkSession.sparkContext.broadcast(MultiIndex(sample, size, cosine, recall))
 
     def show(batches):
         for batch in batches:
             for first in range(0, batch.num_rows, 256):
                 part = batch.slice(first, 256)
-                cells = index.value.cells(_unit(part.column(0).to_numpy(zero_copy_only=False)))
-                at = pa.array(np.concatenate(([0], np.cumsum([len(c) for c in cells]))), pa.int32())
-                yield pa.RecordBatch.from_arrays(
-                    [*part.columns, pa.array([c[0] for c in cells], pa.int32()),
-                     pa.ListArray.from_arrays(at, pa.array(np.concatenate(cells), pa.int32()))],
-                    names=["embedding", "label", "vec_id", "copies", "home", "cells"])
+                widths = part.column(0).value_lengths().to_numpy(zero_copy_only=False)
+                for width in np.unique(widths):
+                    same = part.take(pa.array(np.flatnonzero(widths == width)))
+                    cells, counts = index.value.cells(_unit(same.column(0).to_numpy(zero_copy_only=False)))
+                    at = np.concatenate(([0], np.cumsum(counts)))
+                    yield pa.RecordBatch.from_arrays(
+                        [*same.columns, pa.array(cells[at[:-1]], pa.int32()),
+                         pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(cells, pa.int32()))],
+                        names=["embedding", "label", "vec_id", "copies", "home", "cells"])
 
     kind = dict(vectors.dtypes)
-    shown = stored(usable.select("embedding", "label", F.col("class_id").alias("vec_id"), "copies").mapInArrow(
+    shown = stored(classes.select("embedding", "label", F.col("class_id").alias("vec_id"), "copies").mapInArrow(
         show, f"embedding {kind['embedding']}, label {kind['label']}, vec_id long, copies long, home int, cells array<int>"), "shown")
-    placed = shown.withColumn("cell", F.explode("cells"))
-    blocks = placed.groupBy("label", "cell").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    placed = shown.withColumns({"width": F.size("embedding"), "cell": F.explode("cells")})
+    blocks = placed.groupBy("label", "width", "cell").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     block, other = F.col("block"), F.col("other")
-    found = stored(placed.join(blocks, ["label", "cell"])
+    found = stored(placed.join(blocks, ["label", "width", "cell"])
                    .withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks"))
                    .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-                   .groupBy("label", "cell", F.least(block, other).alias("i"), F.greatest(block, other).alias("j"))
+                   .groupBy("label", "width", "cell", F.least(block, other).alias("i"), F.greatest(block, other).alias("j"))
                    .applyInPandas(_compare(cosine), "vec_id long, links long, reached long"), "vector-links")
     counts = found.groupBy(F.col("vec_id").alias("class_id")).agg(F.sum("links").alias("links"))
     components = connected_components(found.select("vec_id", "reached")).withColumnRenamed("id", "class_id")

@@ -68,3 +68,15 @@ def test_vectors_match_brute_force(spark):
     group = components(range(len(x)), zip(i.tolist(), j.tolist()))
     assert np.mean([got[k].component_id == group[k] for k in range(len(x))]) > 0.98
     assert all(got[k].n_links == 0 and got[k].kept for k in [*range(5000, 5006), 6000])
+
+
+def test_vectors_of_every_length_are_compared(spark):
+    short = [[1.0, 2.0, 3.0], [1.0, 2.0, 3.01], [3.0, -1.0, 0.0], [2.0], [5.0], [-5.0], [1.0] * 40, [1.0] * 39 + [1.01], [1.0] * 39]
+    rows = [(i, v, 1) for i, v in enumerate(short)] + [(100 + i, [float(i == j) for j in range(4)], 1) for i in range(4)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in similar_vectors(vectors).collect()}
+    linked = {0: (1, 0), 1: (1, 0), 3: (1, 3), 4: (1, 3), 6: (1, 6), 7: (1, 6)}
+    assert got == {i: linked.get(i, (0, i)) for i, _, _ in rows}
+    only = {r.vec_id: r.n_links for r in similar_vectors(vectors.where("vec_id in (3, 4, 5)")).collect()}
+    assert only == {3: 1, 4: 1, 5: 0}
+    assert similar_vectors(vectors.limit(0)).count() == 0
