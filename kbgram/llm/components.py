@@ -18,6 +18,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_name(name: str, df: DataFrame) -> str:
+    """``name``, with as many underscores after it as it takes to differ from every column of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def contract(v: np.ndarray, u: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The linked ids that are not the smallest they reach by the given links, and the smallest."""
     ids, ends = np.unique(np.stack((v, u)), return_inverse=True)

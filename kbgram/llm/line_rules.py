@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kbgram.llm.components import stored
+from kbgram.llm.components import free_name, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 GAP = r"[\x20\x09-\x0D]+"
@@ -26,7 +26,7 @@ def text_statistics(docs: DataFrame, *carried: str) -> DataFrame:
     (characters in words), ``n_symbols`` (characters of ``#*$%&|<>``), ``n_dup_lines``
     (lines with a word that equal an earlier line), ``n_repeat_words`` (words inside any
     three-word run that occurs twice or more) and ``base_failed`` (fewer than 50 words,
-or more than half of them repeated).  The columns ``carried`` are passed on.
+    or more than half of them repeated).  The columns ``carried`` are passed on.
     The result is stored: a filter on it would otherwise be planned below these steps and
     split the text again for every word."""
     text = F.coalesce("text", F.lit(""))
@@ -115,11 +115,12 @@ def judge_documents(docs: DataFrame, **limits) -> DataFrame:
 
 def apply_rules(docs: DataFrame, host: str = "source", **limits) -> DataFrame:
     """The rows of ``docs`` that :func:`judge_documents` keeps, with the boilerplate lines
-    taken out of ``text``."""
-    kept = stored(_judged(docs, host, **limits).where("kept").select(F.col("text_key").alias("_key"), F.col("lines").alias("_lines"))
-                  .dropDuplicates(["_key"]), "kept-texts")
+    taken out of ``text``.  Other columns may have any name."""
+    key, lines = free_name("_key", docs), free_name("_lines", docs)
+    kept = stored(_judged(docs, host, **limits).where("kept").select(F.col("text_key").alias(key), F.col("lines").alias(lines))
+                  .dropDuplicates([key]), "kept-texts")
     line_hash = lambda line: F.get(normalised_lines(line), F.lit(0))["h"]
-    clean = F.filter(F.split("text", "\n"), lambda line: ~F.coalesce(F.array_contains("_lines", line_hash(line)), F.lit(False)))
-    text = F.when(F.col("_lines").isNull(), F.col("text")).otherwise(F.array_join(clean, "\n"))
-    return (docs.withColumn("_key", text_key(host)).join(kept, "_key")
+    clean = F.filter(F.split("text", "\n"), lambda line: ~F.coalesce(F.array_contains(lines, line_hash(line)), F.lit(False)))
+    text = F.when(F.col(lines).isNull(), F.col("text")).otherwise(F.array_join(clean, "\n"))
+    return (docs.withColumn(key, text_key(host)).join(kept, key)
             .select(*[text.alias(c) if c == "text" else F.col(c) for c in docs.columns]))

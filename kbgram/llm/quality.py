@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kbgram.llm.components import free_name
 from kbgram.llm.words import Words, text_slices
 
 WORD_BUCKETS = 1 << 15
@@ -146,12 +147,13 @@ def score_quality(docs: DataFrame, model: FactorisationMachine) -> DataFrame:
 def drop_low_scores(docs: DataFrame, model: FactorisationMachine, cutoff: float) -> DataFrame:
     """The rows of ``docs`` that :func:`score_quality` gives ``cutoff`` or more; ids may repeat or be null."""
     shared, columns = docs.sparkSession.sparkContext.broadcast(model), docs.columns
+    length = free_name("_n_chars", docs)
 
     def run(batches):
         for batch in batches:
             scores = [shared.value.score(*features) for _, _, *features in
-                      _features(batch.column("text"), batch.column("_n_chars").to_numpy())]
+                      _features(batch.column("text"), batch.column(length).to_numpy())]
             if scores:
                 yield batch.select(columns).filter(pa.array(np.concatenate(scores) >= cutoff))
 
-    return docs.withColumn("_n_chars", _inputs(docs)[1]).mapInArrow(run, docs.schema)
+    return docs.withColumn(length, _inputs(docs)[1]).mapInArrow(run, docs.schema)

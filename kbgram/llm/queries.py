@@ -49,7 +49,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's word statistics and whether the quality rules keep it."""
-    return judge_documents(_table(spark, data_dir, "documents")).drop("lines")
+    return judge_documents(_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "boilerplate")
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

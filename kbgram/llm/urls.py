@@ -16,6 +16,8 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kbgram.llm.components import free_name
+
 BUCKETS = 1 << 12
 
 # Made-up addresses of unwanted sites (gambling, pills, adult, malware, link farms) ...
@@ -85,6 +87,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], labelled: Dat
     ``rules`` are pairs of host/path-start and verdict (``block`` or ``allow``), each for its
     host and all subdomains.  Without a fitting rule ``rule`` is null, and addresses more
     likely unwanted than not are blocked; one without a host is allowed."""
+    buckets = free_name("_buckets", pages)
     intercept, weights = fit_wording(labelled if labelled is not None else labelled_urls(pages.sparkSession))
     host, path, rule = F.col("host"), F.col("path"), F.col("rule")
     fits = []
@@ -92,9 +95,9 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], labelled: Dat
         name, slash, start = text.partition("/")
         fits.append(F.when(((host == name) | host.endswith(f".{name}")) & path.startswith(slash + start), F.lit(text)))
     given = F.coalesce(*[F.when(rule == text, F.lit(verdict)) for text, verdict in rules], F.lit(None).cast("string"))
-    total = F.aggregate("_buckets", F.lit(intercept), lambda t, k: t + F.get(F.lit(weights), k))
+    total = F.aggregate(buckets, F.lit(intercept), lambda t, k: t + F.get(F.lit(weights), k))
     by_host, by_path = host_and_path(F.col("url"))
     return (pages.withColumns({"host": by_host, "path": by_path})
-            .withColumns({"rule": F.coalesce(*fits, F.lit(None).cast("string")), "_buckets": _features(host, path)})
-            .withColumn("unwanted", 1 / (1 + F.exp(-total))).drop("_buckets")
+            .withColumns({"rule": F.coalesce(*fits, F.lit(None).cast("string")), buckets: _features(host, path)})
+            .withColumn("unwanted", 1 / (1 + F.exp(-total))).drop(buckets)
             .withColumn("verdict", F.coalesce(given, F.when((host != "") & (F.col("unwanted") > 0.5), "block").otherwise("allow"))))

@@ -56,3 +56,10 @@ def test_every_shared_line_is_found(spark):
     docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id int, text string, source string")
     found = {r.doc_id: len(r.lines or []) for r in judge_documents(docs).collect()}
     assert found == {i: 10 + i // 140 for i in range(len(rows))}
+
+
+def test_columns_of_any_name_stay(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, text, "host", 5, "x"), (2, "few words", "host", 6, "y")],
+                                 "doc_id long, text string, source string, _lines int, _key string")
+    assert [tuple(r) for r in apply_rules(docs).collect()] == [(1, text, "host", 5, "x")]

@@ -6,7 +6,7 @@ import numpy as np
 
 from kbgram.llm.embeddings import similar_vectors
 from kbgram.llm.language import fit_languages, identify_languages
-from kbgram.llm.quality import fit_quality, score_quality
+from kbgram.llm.quality import FactorisationMachine, drop_low_scores, fit_quality, score_quality
 from kbgram.llm.urls import host_and_path, judge_urls
 from tests.llm.brute import components
 
@@ -38,6 +38,30 @@ def test_quality(spark):
     assert {r.score for r in score_quality(docs, fit_quality(docs, labels.limit(0))).collect()} == {0.5}
 
 
+def test_linear_time_score_equals_the_sum_over_pairs():
+    rng = np.random.default_rng(4)
+    model = FactorisationMachine(50)
+    model.bias, model.table = np.float32(0.3), rng.normal(0, 0.5, model.table.shape).astype(np.float32)
+    rows = [(rng.choice(50, n, replace=False), rng.random(n).astype(np.float32)) for n in (1, 2, 7, 30)]
+    margins = [0.3 + sum(float(model.table[i, 0] * v) for i, v in zip(*row))
+               + sum(float(model.table[i, 1:] @ model.table[j, 1:] * v * w) for a, (i, v) in enumerate(zip(*row)) for j, w in list(zip(*row))[:a])
+               for row in rows]
+    index, value = (np.concatenate([row[k] for row in rows]) for k in (0, 1))
+    got = model.score(index, value, np.cumsum([0] + [len(row[0]) for row in rows]))
+    assert np.allclose(got, 1 / (1 + np.exp(-np.array(margins))), atol=1e-4)
+
+
+def test_columns_of_any_name_stay(spark):
+    rows = [(1, "some words", 5, 6), (2, None, 7, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _n_chars int, _N_CHARS_ int")
+    model = fit_quality(docs, spark.createDataFrame([], "doc_id long, quality int"))
+    assert sorted(map(tuple, drop_low_scores(docs, model, 0.5).collect())) == rows
+    assert drop_low_scores(docs.limit(0), model, 0.5).count() == 0
+    pages = spark.createDataFrame([("a://b.net/c", 3)], "url string, _buckets int")
+    found = judge_urls(pages, [("net/", "block")])
+    assert found.first()._buckets == 3 and judge_urls(pages.limit(0), []).count() == 0
+
+
 def test_urls(spark):
     rows = [("http://A.Example.NET/en/x?q", "example.net/en/", "allow"), ("https://example.net/de/", "net/", "block"),
             ("ftp://notexample.net/en/", "net/", "block"), ("https://free-casino.example/slots", None, "block"),
