@@ -9,12 +9,15 @@ token is the partial word.  The context is the last two complete tokens.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kbgram.functions.text import DIRECTION_MARKS_PATTERN, UNICODE_WS_CLASS, unicode_tokens
 from kbgram.operators.ranking import top_k_per_group
 from kbgram.operators.scoring import kb_order
+from kbgram.session import saved
 
 SUGGESTIONS = 3
 
@@ -90,6 +93,16 @@ def missed_contexts(requests: DataFrame, kb: DataFrame) -> DataFrame:
 
 
 PHRASES = 3
+ROUNDING = 2.0 ** -51  # two doubles further apart than this share of them have different products
+
+
+def _rounded_alike(probs: DataFrame, best: DataFrame, last: Callable[[str], Column], k: int) -> DataFrame:
+    """Of each probability that a product may round to the same score as that of the
+    context's ``last`` row in ``best``, the first ``k`` words."""
+    ends = best.groupBy("w1", "w2").agg(last("prob").alias("_end"))
+    near = (probs.join(ends, on=["w1", "w2"])
+            .where(F.abs(F.col("prob") - F.col("_end")) <= F.abs("_end") * ROUNDING).drop("_end"))
+    return top_k_per_group(near, ["w1", "w2", "prob"], [F.col("w3").asc()], k, "_r")
 
 
 def phrase_completions(contexts: DataFrame, scored: DataFrame, k: int = PHRASES) -> DataFrame:
@@ -100,20 +113,25 @@ def phrase_completions(contexts: DataFrame, scored: DataFrame, k: int = PHRASES)
     For a fixed first word ``x`` the product is monotone in ``p(y | w2, x)``
     (increasing when ``p(x | w1, w2) > 0``, constant when it is 0, decreasing
     when it is negative), so only the best ``k`` second words under each of
-    those three orders can reach the top ``k``.  Each second-step context is
-    cut to those few rows before the join, so the join emits at most
-    ``3 k`` rows per first-step candidate instead of every pair.
+    those three orders can reach the top ``k``, and words whose different
+    probabilities the product rounds to one score.  Only contexts that a
+    first word leads to are ranked, and each is cut to those few rows before
+    the join, so the join never emits every pair.
     """
     probs = scored.where(F.col("prob").isNotNull()).select("w1", "w2", "w3", "prob")
+    first = saved(contexts.select("w1", "w2").where(F.col("w1").isNotNull()).distinct()
+                  .join(probs, on=["w1", "w2"], how="inner")
+                  .select("w1", "w2", F.col("w3").alias("x"), F.col("prob").alias("p1")), "first-words")
+    reached = first.select(F.col("w2").alias("w1"), F.col("x").alias("w2")).distinct()
+    probs = saved(probs.join(reached, on=["w1", "w2"], how="left_semi"), "second-words")
     by_high = top_k_per_group(probs, ["w1", "w2"], [F.col("prob").desc(), F.col("w3").asc()], k, "_r")
     by_low = top_k_per_group(probs, ["w1", "w2"], [F.col("prob").asc(), F.col("w3").asc()], k, "_r")
     by_word = top_k_per_group(probs, ["w1", "w2"], [F.col("w3").asc()], k, "_r")
-    second = (by_high.unionByName(by_low).unionByName(by_word).drop("_r").distinct()
+    second = (by_high.unionByName(by_low).unionByName(by_word)
+              .unionByName(_rounded_alike(probs, by_high, F.min, k)).unionByName(_rounded_alike(probs, by_low, F.max, k))
+              .drop("_r").distinct()
               .select(F.col("w1").alias("w2"), F.col("w2").alias("x"), F.col("w3").alias("y"),
                       F.col("prob").alias("p2")))
-    first = (contexts.select("w1", "w2").where(F.col("w1").isNotNull()).distinct()
-             .join(probs, on=["w1", "w2"], how="inner")
-             .select("w1", "w2", F.col("w3").alias("x"), F.col("prob").alias("p1")))
     pairs = first.join(second, on=["w2", "x"], how="inner").withColumn("score", F.col("p1") * F.col("p2"))
     top = top_k_per_group(pairs, ["w1", "w2"],
                           [F.col("score").desc(), F.col("x").asc(), F.col("y").asc()], k)
