@@ -28,11 +28,15 @@ from kbgram.sources.tables import GRAM_LINES
 from kbgram.streaming.batches import read_batches, read_last_batch, write_batch
 
 
-def corpus_stream(spark: SparkSession, landing_path: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Landed corpus Parquet files as a stream, oldest file first."""
-    return (spark.readStream.schema(GRAM_LINES)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(landing_path))
+def corpus_stream(spark: SparkSession, landing_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Landed corpus Parquet files as a stream, oldest file first.
+
+    By default a batch takes every file that has landed since the last one, so the number of
+    batches does not grow with the number of files."""
+    reader = spark.readStream.schema(GRAM_LINES)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(landing_path)
 
 
 def upsert_counts(root: str, batch: int | str, lines: DataFrame, stop_words: DataFrame) -> None:

@@ -29,11 +29,15 @@ LATE_AFTER_SECONDS = 600
 TOP_CONTEXTS = 5
 
 
-def request_stream(spark: SparkSession, landing_path: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Landed request-log Parquet files as a stream, oldest file first."""
-    return (spark.readStream.schema(COMPLETION_REQUESTS)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(landing_path))
+def request_stream(spark: SparkSession, landing_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Landed request-log Parquet files as a stream, oldest file first.
+
+    By default a batch takes every file that has landed since the last one, so the number of
+    batches does not grow with the number of files."""
+    reader = spark.readStream.schema(COMPLETION_REQUESTS)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(landing_path)
 
 
 def delay_seconds() -> F.Column:
