@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from kbgram.operators.parse import accepted_records, rejected_lines
 from kbgram.operators.stage_join import orphans, score_stages
 from kbgram.plans import corpus, evaluation, requests, stages
 from kbgram.sources.stage_files import stage_rows
@@ -70,3 +71,10 @@ def test_the_corpus_is_read_once(spark, job):
     final = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     read = [line for line in final.splitlines() if "FileScan parquet [line#" in line]
     assert len(read) == 1
+
+
+def test_lines_are_parsed_once(spark):
+    """Filters on parsed columns do not parse the line again."""
+    lines = read_table(spark, data_dir("sf0.001"), "gram_lines")
+    for df in (accepted_records(lines), rejected_lines(lines)):
+        assert df._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
