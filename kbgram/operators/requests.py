@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kbgram.functions.text import DIRECTION_MARKS_PATTERN, UNICODE_WS_CLASS, unicode_tokens
+from kbgram.operators.parse import computed_once
 from kbgram.operators.ranking import top_k_per_group
 from kbgram.operators.scoring import kb_order
 from kbgram.session import saved
@@ -30,15 +31,14 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
 def with_context(requests: DataFrame, typed_col: str = "typed") -> DataFrame:
     """Adds ``w1, w2, partial`` parsed from ``typed``."""
     text = F.regexp_replace(F.col(typed_col), DIRECTION_MARKS_PATTERN, "")
-    toks = unicode_tokens(text)
-    ends_ws = text.rlike(UNICODE_WS_CLASS + r"\z")
-    n = F.size(toks)
-    complete = F.when(ends_ws, toks).otherwise(F.slice(toks, 1, F.greatest(n - 1, F.lit(0))))
-    m = F.size(complete)
-    w1 = F.when(m >= 2, F.element_at(complete, -2))
-    w2 = F.when(m >= 2, F.element_at(complete, -1))
+    parsed = computed_once(requests, _tokens=unicode_tokens(text), _ends=text.rlike(UNICODE_WS_CLASS + r"\z"))
+    toks, ends_ws = F.col("_tokens"), F.col("_ends")
+    # Complete words; the last token is one if white space follows it.
+    m = F.size(toks) - F.when(ends_ws, 0).otherwise(1)
+    w1 = F.when(m >= 2, F.get(toks, m - 2))
+    w2 = F.when(m >= 2, F.get(toks, m - 1))
     partial = F.when(w1.isNotNull(), F.when(ends_ws, F.lit("")).otherwise(F.element_at(toks, -1)))
-    return requests.withColumns({"w1": w1, "w2": w2, "partial": partial})
+    return parsed.withColumns({"w1": w1, "w2": w2, "partial": partial}).drop("_tokens", "_ends")
 
 
 def request_contexts(requests: DataFrame) -> DataFrame:

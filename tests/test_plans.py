@@ -8,6 +8,7 @@ import re
 import pytest
 
 from kbgram.operators.parse import accepted_records, rejected_lines
+from kbgram.operators.requests import with_context
 from kbgram.operators.stage_join import orphans, score_stages
 from kbgram.plans import corpus, evaluation, requests, stages
 from kbgram.sources.stage_files import stage_rows
@@ -78,3 +79,8 @@ def test_lines_are_parsed_once(spark):
     lines = read_table(spark, data_dir("sf0.001"), "gram_lines")
     for df in (accepted_records(lines), rejected_lines(lines)):
         assert df._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+
+
+def test_requests_are_parsed_once(spark):
+    asked = with_context(read_table(spark, data_dir("sf0.001"), "completion_requests")).where("w1 is not null")
+    assert asked._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all(") == 1
