@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kbgram.operators.parse import with_reject_reason
+from kbgram.session import partitions_written_at_once
 
 ACCEPTED, REJECTED, REDELIVERED = "accepted", "rejected", "redelivered"
 
@@ -42,11 +43,12 @@ def write_corpus_store(lines: DataFrame, path: str, once: bool = True) -> None:
     parsed = with_reject_reason(marked).withColumn("outcome", outcome)
     accepted = F.col("outcome") == ACCEPTED
     words = [F.when(accepted, F.get("_words", F.lit(i))).alias(f"w{i + 1}") for i in range(3)]
-    (parsed.select(
+    rows = parsed.select(
         "outcome", "line_id", "src_file", "landed_at", *words, F.when(accepted, F.get("_fields", F.lit(1))).alias("year"),
         F.when(accepted, F.col("_count")).alias("match_count"), F.when(~accepted, F.col("line")).alias("line"),
         F.when(F.col("outcome") == REJECTED, F.col("reason")).alias("reason"))
-     .write.partitionBy("outcome").parquet(path))
+    with partitions_written_at_once(lines.sparkSession, 3):
+        rows.write.partitionBy("outcome").parquet(path)
 
 
 STORE_SCHEMA = ("line_id long, src_file string, landed_at timestamp, w1 string, w2 string, w3 string, year string, "
