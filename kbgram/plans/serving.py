@@ -13,7 +13,7 @@ from kbgram.operators.knowledge_base import CountTables, scored_trigrams, surviv
 from kbgram.operators.offers import letters_to_type, prefix_table
 from kbgram.operators.scoring import score
 from kbgram.operators.suggestion_log import picked_requests, replayed_places, served_accuracy
-from kbgram.session import new_run_folder
+from kbgram.session import new_run_folder, saved
 from kbgram.sources.tables import read_table
 
 YEAR_RANGES = ((0, 9999), (0, 1899), (1900, 1949), (1950, 2008))
@@ -65,6 +65,6 @@ def replay_logged_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the current knowledge base would have offered the words that users picked, against where
     they stood when shown."""
     contexts = req.request_contexts(read_table(spark, data_dir, "completion_requests"))
-    picked = picked_requests(read_table(spark, data_dir, "suggestion_log"), contexts)
+    picked = saved(picked_requests(read_table(spark, data_dir, "suggestion_log"), contexts), "picked-requests")
     asked = picked.where("w1 is not null").select("w1", "w2")
     return replayed_places(picked, req.answer_requests(picked, _scores_after(spark, data_dir, asked)))
