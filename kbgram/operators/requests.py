@@ -105,7 +105,7 @@ def _rounded_alike(probs: DataFrame, best: DataFrame, last: Callable[[str], Colu
     return top_k_per_group(near, ["w1", "w2", "prob"], [F.col("w3").asc()], k, "_r")
 
 
-def phrase_completions(contexts: DataFrame, scored: DataFrame, k: int = PHRASES) -> DataFrame:
+def phrase_completions(contexts: DataFrame, scored: DataFrame | Callable[[DataFrame], DataFrame], k: int = PHRASES) -> DataFrame:
     """The ``k`` best two-word continuations ``(x, y)`` of each context
     ``(w1, w2)``, scored ``p(x | w1, w2) * p(y | w2, x)``; ties by ``x`` then
     ``y``.  Columns: ``w1, w2, rank, x, y, score``.
@@ -117,13 +117,18 @@ def phrase_completions(contexts: DataFrame, scored: DataFrame, k: int = PHRASES)
     probabilities the product rounds to one score.  Only contexts that a
     first word leads to are ranked, and each is cut to those few rows before
     the join, so the join never emits every pair.
+
+    ``scored`` holds ``w1, w2, w3, prob``, or is a function that gives these for a table of
+    distinct contexts, so that no others need a score.
     """
-    probs = scored.where(F.col("prob").isNotNull()).select("w1", "w2", "w3", "prob")
-    first = saved(contexts.select("w1", "w2").where(F.col("w1").isNotNull()).distinct()
-                  .join(probs, on=["w1", "w2"], how="inner")
-                  .select("w1", "w2", F.col("w3").alias("x"), F.col("prob").alias("p1")), "first-words")
+    def probs_of(keys: DataFrame) -> DataFrame:
+        rows = scored(keys) if callable(scored) else scored.join(keys, on=["w1", "w2"], how="left_semi")
+        return rows.where(F.col("prob").isNotNull()).select("w1", "w2", "w3", "prob")
+
+    asked = contexts.select("w1", "w2").where(F.col("w1").isNotNull()).distinct()
+    first = saved(probs_of(asked).select("w1", "w2", F.col("w3").alias("x"), F.col("prob").alias("p1")), "first-words")
     reached = first.select(F.col("w2").alias("w1"), F.col("x").alias("w2")).distinct()
-    probs = saved(probs.join(reached, on=["w1", "w2"], how="left_semi"), "second-words")
+    probs = saved(probs_of(reached), "second-words")
     by_high = top_k_per_group(probs, ["w1", "w2"], [F.col("prob").desc(), F.col("w3").asc()], k, "_r")
     by_low = top_k_per_group(probs, ["w1", "w2"], [F.col("prob").asc(), F.col("w3").asc()], k, "_r")
     by_word = top_k_per_group(probs, ["w1", "w2"], [F.col("w3").asc()], k, "_r")

@@ -6,8 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kbgram.operators import requests as req
+from kbgram.operators.counts import bigram_counts, corpus_total, trigram_counts, unigram_counts
 from kbgram.operators.knowledge_base import CountTables, scored_trigrams, surviving_records
 from kbgram.operators.scoring import score
+from kbgram.session import saved
 from kbgram.sources.tables import read_table
 
 
@@ -20,9 +22,11 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
                              read_table(spark, data_dir, "stop_words"), ())
 
 
-def corpus_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``w1, w2, w3, prob`` of the whole corpus (the knowledge base, unranked)."""
-    return scored_trigrams(_records(spark, data_dir))
+def _stored_counts(spark: SparkSession, data_dir: str) -> CountTables:
+    """The corpus counts, for jobs that look them up more than once."""
+    trigrams = saved(trigram_counts(_records(spark, data_dir)), "trigrams")
+    return CountTables(trigrams, saved(unigram_counts(trigrams), "unigrams"), saved(bigram_counts(trigrams), "bigrams"),
+                       corpus_total(trigrams))
 
 
 def request_contexts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +50,8 @@ def missed_contexts(spark: SparkSession, data_dir: str) -> DataFrame:
 def phrase_completions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three best two-word continuations of every typed context."""
     contexts = req.request_contexts(_requests(spark, data_dir))
-    return req.phrase_completions(contexts, corpus_scores(spark, data_dir))
+    tables = _stored_counts(spark, data_dir)
+    return req.phrase_completions(contexts, lambda keys: score(tables.stats_of(keys)))
 
 
 def context_backoff_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
