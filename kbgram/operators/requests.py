@@ -148,14 +148,13 @@ def backoff_suggestions(contexts: DataFrame, scored: DataFrame, bigrams: DataFra
     """Up to ``k`` next words per typed context: the knowledge base's best
     when it knows the context (``source = 'trigram'``), otherwise the most
     frequent followers of the context's last word (``source = 'bigram'``).
-    Columns: ``w1, w2, rank, word, source``."""
-    asked = contexts.where(F.col("w1").isNotNull()).select("w1", "w2").distinct()
-    best = top_k_per_group(scored, ["w1", "w2"], kb_order(), k)
-    known = (asked.join(best, on=["w1", "w2"], how="inner")
-             .select("w1", "w2", "rank", F.col("w3").alias("word"), F.lit("trigram").alias("source")))
-    followers = top_k_per_group(bigrams.where(F.col("n") > 0), ["a"],
-                                [F.col("n").desc(), F.col("b").asc()], k)
-    unknown = asked.join(scored.select("w1", "w2").distinct(), on=["w1", "w2"], how="left_anti")
+    Columns: ``w1, w2, rank, word, source``.  ``scored`` needs to hold the typed contexts only."""
+    asked = saved(contexts.where(F.col("w1").isNotNull()).select("w1", "w2").distinct(), "typed-contexts")
+    known = saved(top_k_per_group(scored.join(asked, on=["w1", "w2"], how="left_semi"), ["w1", "w2"], kb_order(), k)
+                  .select("w1", "w2", "rank", F.col("w3").alias("word"), F.lit("trigram").alias("source")), "known-contexts")
+    unknown = saved(asked.join(known, on=["w1", "w2"], how="left_anti"), "unknown-contexts")
+    wanted = bigrams.where(F.col("n") > 0).join(unknown.select(F.col("w2").alias("a")).distinct(), "a", "left_semi")
+    followers = top_k_per_group(wanted, ["a"], [F.col("n").desc(), F.col("b").asc()], k)
     fallback = (unknown.join(followers, unknown["w2"] == followers["a"], "inner")
                 .select("w1", "w2", "rank", F.col("b").alias("word"), F.lit("bigram").alias("source")))
     return known.unionByName(fallback)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kbgram.operators import requests as req
 from kbgram.operators.counts import bigram_counts, corpus_total, trigram_counts, unigram_counts
-from kbgram.operators.knowledge_base import CountTables, scored_trigrams, surviving_records
+from kbgram.operators.knowledge_base import CountTables, surviving_records
 from kbgram.operators.scoring import score
 from kbgram.session import saved
 from kbgram.sources.tables import read_table
@@ -57,8 +57,6 @@ def phrase_completions(spark: SparkSession, data_dir: str) -> DataFrame:
 def context_backoff_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next-word suggestions for every typed context, backing off to the
     last word's most frequent followers when the context is unknown."""
-    from kbgram.operators.counts import bigram_counts, trigram_counts
-    recs = surviving_records(read_table(spark, data_dir, "gram_lines"),
-                             read_table(spark, data_dir, "stop_words"), ())
-    contexts = req.request_contexts(_requests(spark, data_dir))
-    return req.backoff_suggestions(contexts, scored_trigrams(recs), bigram_counts(trigram_counts(recs)))
+    contexts = saved(req.request_contexts(_requests(spark, data_dir)).where("w1 is not null").select("w1", "w2").distinct(), "typed-contexts")
+    tables = _stored_counts(spark, data_dir)
+    return req.backoff_suggestions(contexts, score(tables.stats_of(contexts)), tables.bigrams)
