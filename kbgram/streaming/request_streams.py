@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kbgram.operators.ranking import top_k_per_group
 from kbgram.operators.requests import answer_requests, with_context
+from kbgram.session import saved
 from kbgram.sources.tables import COMPLETION_REQUESTS
 from kbgram.streaming.batches import read_batches, write_batch
 
@@ -139,7 +140,7 @@ def answers(scored: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """Answers requests from a fixed knowledge base (``scored``: ``w1, w2, w3,
     prob``, best stored as a table)."""
     return lambda requests: answer_requests(
-        with_context(requests).select("request_id", "w1", "w2", "partial"), scored)
+        saved(with_context(requests).select("request_id", "w1", "w2", "partial"), "typed-contexts"), scored)
 
 
 def start_request_log(stream: DataFrame, root: str, checkpoint: str,
@@ -153,7 +154,7 @@ def start_request_log(stream: DataFrame, root: str, checkpoint: str,
 
     def apply(batch: DataFrame, i: int) -> None:
         new = batch.dropDuplicates(["request_id"])
-        first, last = new.agg(F.min("received_at"), F.max("received_at")).first()
+        first, last = batch.agg(F.min("received_at"), F.max("received_at")).first()
         if i and first is not None:
             held = (read_batches(spark, f"{root}/log").where((F.col("batch") < i) & F.col("received_at").between(first, last))
                     .select("request_id"))
