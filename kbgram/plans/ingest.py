@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kbgram.operators.corpus_store import read_corpus_store, write_corpus_store
-from kbgram.operators.documents import corpus_lines, document_trigrams
+from kbgram.operators.documents import corpus_lines, counts_of_lines, document_trigrams
 from kbgram.session import new_run_folder
 from kbgram.sources.tables import read_table
 
@@ -19,9 +19,7 @@ def clean_corpus_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def corpus_from_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts documents into trigrams and writes them as corpus lines.  Returns the counts."""
+    """Counts documents into trigrams and writes them as corpus lines.  Returns the counts that the lines hold."""
     path = new_run_folder(spark, "document-trigrams")
-    document_trigrams(read_table(spark, data_dir, "documents")).write.parquet(f"{path}/counts")
-    counts = spark.read.parquet(f"{path}/counts")
-    corpus_lines(counts).write.text(f"{path}/lines")
-    return counts
+    corpus_lines(document_trigrams(read_table(spark, data_dir, "documents"))).write.text(path, compression="gzip")
+    return counts_of_lines(spark.read.text(path))

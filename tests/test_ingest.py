@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from kbgram.operators.corpus_store import ACCEPTED, REDELIVERED, REJECTED, read_corpus_store, write_corpus_store
-from kbgram.operators.documents import corpus_lines, document_trigrams
+from kbgram.operators.documents import corpus_lines, counts_of_lines, document_trigrams
 from kbgram.operators.parse import accepted_records
 from kbgram.session import new_run_folder
 from kbgram.sources.tables import read_table
@@ -55,3 +55,13 @@ def test_written_document_lines_are_accepted_corpus_lines(spark):
     assert found["a", "a", "a"] == (4, 3)
     for words in [("Don", "'", "t"), (",", "נִקּוּד", "‏b"), ("‏b", "c", "d"), ("½", "𝄞", "—"), ("—", "e", "f")]:
         assert found[words] == (1, 1)
+
+
+def test_documents_are_counted_with_one_shuffle_of_trigrams(spark):
+    docs = spark.createDataFrame([(1, "a b c a b c"), (1, "a b c"), (None, "a b c"), (2, "b c d")], "doc_id long, text string")
+    grams = document_trigrams(docs)
+    assert {tuple(r) for r in grams.collect()} == {
+        ("a", "b", "c", 4, 1), ("b", "c", "a", 1, 1), ("c", "a", "b", 1, 1), ("b", "c", "d", 1, 1)}
+    assert same_rows(counts_of_lines(corpus_lines(grams)), grams)
+    shuffles = [x for x in grams._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1].splitlines() if "Exchange hash" in x]
+    assert sum("gram" in x for x in shuffles) == 1 and len(shuffles) == 2
